@@ -367,3 +367,98 @@ SAMPLE_RIDES_SQL = with_ctes(
     TYPED_RIDES_CTE,
     body=f"SELECT ride_id, u FROM (SELECT ride_id, {_U.format(seed=333)} AS u FROM rides) WHERE u < 0.5",
 )
+
+PREPARED_CTE = """
+prep AS (
+  SELECT c.ride_id, ln(1 + c.duration_s) AS label, c.member_type,
+         st.lat AS start_station_lat, st.lon AS start_station_long,
+         sin(2*pi()*(dayofweek(start_ts)+1)/7) AS sin_day_of_week, cos(2*pi()*(dayofweek(start_ts)+1)/7) AS cos_day_of_week,
+         sin(2*pi()*weekofyear(start_ts)/53) AS sin_week_of_year, cos(2*pi()*weekofyear(start_ts)/53) AS cos_week_of_year,
+         sin(2*pi()*(month(start_ts)-1)/12) AS sin_month, cos(2*pi()*(month(start_ts)-1)/12) AS cos_month,
+         sin(2*pi()*minute(start_ts)/60) AS sin_minute, cos(2*pi()*minute(start_ts)/60) AS cos_minute,
+         sin(2*pi()*hour(start_ts)/24) AS sin_hour, cos(2*pi()*hour(start_ts)/24) AS cos_hour,
+         CAST(hour(start_ts) AS VARCHAR) || '_' || CAST(dayofweek(start_ts) + 1 AS VARCHAR) AS hour_and_day_of_week,
+         c.member_type || '_' || CAST(dayofweek(start_ts) + 1 AS VARCHAR) AS member_type_and_day_of_week
+  FROM clean c JOIN st ON st.station_id = c.start_station_id
+  WHERE c.start_ts IS NOT NULL AND st.lat IS NOT NULL AND st.lon IS NOT NULL
+)"""
+
+PREPARE_TRAINING_TABLE_SQL = with_ctes(
+    TYPED_RIDES_CTE, STATIONS_CTE, CLEAN_CTE, PREPARED_CTE, body="SELECT * FROM prep"
+)
+
+SPLIT_TRAIN_TEST_SQL = with_ctes(
+    TYPED_RIDES_CTE, STATIONS_CTE, CLEAN_CTE, PREPARED_CTE,
+    body=f"SELECT ride_id, CASE WHEN {_U.format(seed=33)} < 0.7 THEN 'train' ELSE 'test' END AS split FROM prep",
+)
+
+EXACT_HOLDOUT_SQL = with_ctes(
+    TYPED_RIDES_CTE, STATIONS_CTE, CLEAN_CTE, PREPARED_CTE,
+    body=f"""SELECT ride_id FROM (
+  SELECT ride_id, row_number() OVER (ORDER BY {_U.format(seed=33)}, ride_id) AS rn FROM prep)
+WHERE rn <= (SELECT round_even(0.33 * COUNT(*), 0) FROM prep)""",
+)
+
+TRAINING_COMPLEMENT_SQL = with_ctes(
+    TYPED_RIDES_CTE, STATIONS_CTE, CLEAN_CTE, PREPARED_CTE,
+    body=f"""SELECT ride_id FROM (
+  SELECT ride_id, row_number() OVER (ORDER BY {_U.format(seed=33)}, ride_id) AS rn FROM prep)
+WHERE rn > (SELECT round_even(0.33 * COUNT(*), 0) FROM prep)""",
+)
+
+SCORED_CTE = """
+scored AS (
+  SELECT s.model, s.ride_id, s.prediction, r.duration_s, r.start_ts, r.member_type,
+         ln(1 + r.duration_s) AS label, ln(1 + r.duration_s) - s.prediction AS residual
+  FROM trip_scores s JOIN rides r USING (ride_id)
+  WHERE r.duration_s > -1 AND lower(CAST(s.prediction AS VARCHAR)) NOT IN ('nan', '-nan')
+)"""
+
+HOLDOUT_RMSE_SQL = with_ctes(
+    TYPED_RIDES_CTE, SCORED_CTE,
+    body="SELECT model, COUNT(*) AS n, sqrt(AVG(residual * residual)) AS rmse FROM scored GROUP BY 1",
+)
+
+RMSE_ORIGINAL_UNITS_SQL = with_ctes(
+    TYPED_RIDES_CTE, SCORED_CTE,
+    body="""SELECT model, sqrt(AVG((duration_s - (exp(prediction) - 1)) * (duration_s - (exp(prediction) - 1)))) AS rmse_seconds,
+       round_even(sqrt(AVG((duration_s - (exp(prediction) - 1)) * (duration_s - (exp(prediction) - 1)))) / 60, 2) AS rmse_minutes
+FROM scored GROUP BY 1""",
+)
+
+RMSE_BY_MEMBER_TYPE_SQL = with_ctes(
+    TYPED_RIDES_CTE, SCORED_CTE,
+    body="""SELECT model, member_type, COUNT(*) AS n, sqrt(AVG(residual * residual)) AS rmse,
+       AVG(residual) AS mean_residual FROM scored GROUP BY 1, 2""",
+)
+
+_h = _histogram("scored", "residual", 10, "model")
+RESIDUAL_HISTOGRAM_SQL = with_ctes(TYPED_RIDES_CTE, SCORED_CTE, *_h[0], body=_h[1])
+
+_POSITIONS = """
+ps AS (SELECT model, CAST(row_number() OVER (PARTITION BY model ORDER BY start_ts ASC NULLS LAST, ride_id) - 1 AS BIGINT) AS pos,
+              residual FROM scored)"""
+
+RESIDUAL_LAG_PAIRS_SQL = with_ctes(
+    TYPED_RIDES_CTE, SCORED_CTE, _POSITIONS,
+    body="""SELECT a.model, a.pos, a.residual, b.residual AS previous_residual
+FROM ps a JOIN ps b ON a.model = b.model AND b.pos = a.pos - 1""",
+)
+
+RESIDUAL_RUN_SEQUENCE_SQL = with_ctes(
+    TYPED_RIDES_CTE, SCORED_CTE, _POSITIONS,
+    body="""SELECT model, pos, residual,
+       CASE WHEN COUNT(*) OVER (PARTITION BY model) >= 2 THEN regr_slope(residual, pos) OVER (PARTITION BY model) END AS slope,
+       CASE WHEN COUNT(*) OVER (PARTITION BY model) >= 2 THEN regr_intercept(residual, pos) OVER (PARTITION BY model) END AS intercept
+FROM ps""",
+)
+
+SCORE_COVERAGE_SQL = with_ctes(
+    TYPED_RIDES_CTE,
+    body="""SELECT model, COUNT(*) AS n_scores,
+       COUNT(*) FILTER (WHERE r.ride_id IS NULL) AS n_no_ride,
+       COUNT(*) FILTER (WHERE r.ride_id IS NOT NULL AND (r.duration_s IS NULL OR r.duration_s <= -1)) AS n_no_duration,
+       COUNT(*) FILTER (WHERE r.ride_id IS NOT NULL AND r.duration_s > -1 AND lower(CAST(s.prediction AS VARCHAR)) IN ('nan', '-nan')) AS n_nan,
+       COUNT(*) FILTER (WHERE r.ride_id IS NOT NULL AND r.duration_s > -1 AND lower(CAST(s.prediction AS VARCHAR)) NOT IN ('nan', '-nan')) AS n_counted
+FROM trip_scores s LEFT JOIN rides r USING (ride_id) GROUP BY 1""",
+)
