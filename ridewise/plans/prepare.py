@@ -33,24 +33,33 @@ TRAINING_COLUMNS = [
 ]
 
 
-def prepare_training_table(
+def trainable_rides(
     rides: DataFrame,
     stations: DataFrame,
     lo: int = MIN_DURATION_S,
     hi: int = MAX_DURATION_S,
 ) -> DataFrame:
-    """Clean typed rides, attach start-station coordinates, derive features.
+    """Rides a duration model can learn from, with start-station coordinates.
 
     Keeps rides within the duration bounds, with a known member type, a
     non-retired start station and a parseable start time; inner-joins the
-    start station and drops rows without coordinates.  Adds the log label,
-    ten cyclical calendar values and two crossed categories (day of week
-    Sunday 1 to Saturday 7).
+    start station and drops rows without coordinates.
     """
     kept = filters.clean_rides(rides, lo, hi).filter(F.col("start_ts").isNotNull())
-    joined = attach_start_station(kept, stations).filter(
+    return attach_start_station(kept, stations).filter(
         F.col("start_station_lat").isNotNull() & F.col("start_station_long").isNotNull()
     )
+
+
+def prepare_training_table(
+    rides: DataFrame,
+    stations: DataFrame,
+    lo: int = MIN_DURATION_S,
+    hi: int = MAX_DURATION_S,
+) -> DataFrame:
+    """Trainable rides with the log label, ten cyclical calendar values and
+    two crossed categories (day of week Sunday 1 to Saturday 7)."""
+    joined = trainable_rides(rides, stations, lo, hi)
     parts = calendar_parts(F.col("start_ts"))
     dow = parts["day_of_week"]
     feats = {"label": log_label(F.col("duration_s"))}
