@@ -290,14 +290,15 @@ HOURLY_MEMBER_LOG_DURATION_BOX_STATS_SQL = with_ctes(
 )
 
 
-def _density(y_expr: str, group: str | None) -> tuple[list[str], str]:
+def _density(y_expr: str, group: str | None, log_scale: bool) -> tuple[list[str], str]:
     g = f"{group}, " if group else ""
+    y_where = " AND duration_s > -1" if log_scale else ""
     extra = f" AND {group} IS NOT NULL" if group else ""
     ctes = [
         f"""
 dx AS (SELECT {g}sqrt((start_station_lat - end_station_lat)*(start_station_lat - end_station_lat)
               + (start_station_long - end_station_long)*(start_station_long - end_station_long)) AS x,
-              {y_expr} AS y FROM enriched WHERE duration_s IS NOT NULL AND duration_s > -1{extra})""",
+              {y_expr} AS y FROM enriched WHERE duration_s IS NOT NULL{y_where}{extra})""",
         """
 dv AS (SELECT * FROM dx WHERE x IS NOT NULL AND y IS NOT NULL)""",
         """
@@ -313,11 +314,11 @@ FROM dv CROSS JOIN ds GROUP BY ALL"""
     return ctes, body
 
 
-_d = _density("CAST(duration_s AS DOUBLE)", None)
+_d = _density("CAST(duration_s AS DOUBLE)", None, log_scale=False)
 DISTANCE_DURATION_DENSITY_SQL = with_ctes(
     TYPED_RIDES_CTE, STATIONS_CTE, EDA_CTE, ENRICHED_CTE, *_d[0], body=_d[1]
 )
-_d = _density("ln(1 + duration_s)", "member_type")
+_d = _density("ln(1 + duration_s)", "member_type", log_scale=True)
 DISTANCE_LOG_DURATION_DENSITY_BY_MEMBER_SQL = with_ctes(
     TYPED_RIDES_CTE, STATIONS_CTE, EDA_CTE, ENRICHED_CTE, *_d[0], body=_d[1]
 )
@@ -462,3 +463,30 @@ SCORE_COVERAGE_SQL = with_ctes(
        COUNT(*) FILTER (WHERE r.ride_id IS NOT NULL AND r.duration_s > -1 AND lower(CAST(s.prediction AS VARCHAR)) NOT IN ('nan', '-nan')) AS n_counted
 FROM trip_scores s LEFT JOIN rides r USING (ride_id) GROUP BY 1""",
 )
+
+INDEX_MEMBER_TYPE_SQL = with_ctes(
+    TYPED_RIDES_CTE, STATIONS_CTE, CLEAN_CTE, PREPARED_CTE,
+    f"""
+tr AS (SELECT * FROM prep WHERE {_U.format(seed=33)} < 0.7)""",
+    body="""SELECT member_type, CAST(row_number() OVER (ORDER BY COUNT(*) DESC, member_type) - 1 AS INTEGER) AS idx,
+       COUNT(*) AS n FROM tr GROUP BY 1""",
+)
+
+ZSCORE_CLUSTER_FEATURES_SQL = with_ctes(
+    TYPED_RIDES_CTE, STATIONS_CTE, EDA_CTE, ENRICHED_CTE,
+    """
+cf AS (SELECT ride_id, start_station_lat AS a, start_station_long AS b, end_station_lat AS c,
+              end_station_long AS d, CAST(duration_s AS DOUBLE) AS e FROM enriched
+       WHERE start_station_lat IS NOT NULL AND start_station_long IS NOT NULL AND end_station_lat IS NOT NULL
+         AND end_station_long IS NOT NULL AND duration_s IS NOT NULL)""",
+    """
+m AS (SELECT AVG(a) AS ma, stddev_pop(a) AS sa, AVG(b) AS mb, stddev_pop(b) AS sb, AVG(c) AS mc,
+             stddev_pop(c) AS sc, AVG(d) AS md, stddev_pop(d) AS sd, AVG(e) AS me, stddev_pop(e) AS se FROM cf)""",
+    body="""SELECT ride_id,
+       CASE WHEN sa = 0 THEN 0.0 ELSE (a - ma) / sa END AS z_start_lat,
+       CASE WHEN sb = 0 THEN 0.0 ELSE (b - mb) / sb END AS z_start_long,
+       CASE WHEN sc = 0 THEN 0.0 ELSE (c - mc) / sc END AS z_end_lat,
+       CASE WHEN sd = 0 THEN 0.0 ELSE (d - md) / sd END AS z_end_long,
+       CASE WHEN se = 0 THEN 0.0 ELSE (e - me) / se END AS z_duration
+FROM cf CROSS JOIN m""",
+)

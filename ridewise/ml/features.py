@@ -61,8 +61,7 @@ def frozen_dummies(input_col: str, output_col: str) -> Pipeline:
         stages=[
             StringIndexer(inputCol=input_col, outputCol=f"{output_col}_idx",
                           stringOrderType="alphabetAsc", handleInvalid="keep"),
-            OneHotEncoder(inputCols=[f"{output_col}_idx"], outputCols=[output_col], dropLast=True,
-                          handleInvalid="keep"),
+            OneHotEncoder(inputCols=[f"{output_col}_idx"], outputCols=[output_col], dropLast=True),
         ]
     )
 

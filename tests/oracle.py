@@ -27,8 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        r = round(v, 9)
-        return 0.0 if r == 0 else r
+        return 0.0 if v == 0 else v
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item"):
@@ -40,7 +39,13 @@ def normalized_rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     rows = []
     for rec in df[columns].itertuples(index=False, name=None):
         rows.append(tuple(_norm(x) if not (isinstance(x, float) and math.isnan(x)) else None for x in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    def key(r):
+        return tuple(
+            (x is None, str(type(x)), round(x, 6) if isinstance(x, float) else (x if x is not None else 0))
+            for x in r
+        )
+
+    return sorted(rows, key=key)
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -58,7 +63,7 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, rel: float = 1e-9) ->
     for g, e in zip(got, exp):
         for a, b in zip(g, e):
             if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-9), (g, e)
+                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-12), (g, e)
             else:
                 assert a == b, (g, e)
     return len(got)

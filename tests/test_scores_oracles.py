@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ridewise.jobs import reference_sql as sql
-from ridewise.jobs import scores, training
+from ridewise.jobs import clusters, modelling, scores, training
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -20,6 +20,8 @@ CASES = [
     (scores.residual_lag_pairs, sql.RESIDUAL_LAG_PAIRS_SQL),
     (scores.residual_run_sequence, sql.RESIDUAL_RUN_SEQUENCE_SQL),
     (scores.score_coverage, sql.SCORE_COVERAGE_SQL),
+    (modelling.index_member_type, sql.INDEX_MEMBER_TYPE_SQL),
+    (clusters.zscore_cluster_features, sql.ZSCORE_CLUSTER_FEATURES_SQL),
 ]
 
 
