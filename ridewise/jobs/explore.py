@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewise.functions.calendar import calendar_parts, cross, cyclical_features
@@ -13,15 +15,30 @@ from ridewise.operators import filters, joins
 from ridewise.operators.ordering import first_n_per_group, preview
 from ridewise.operators.sampling import sample_rides as keyed_sample
 from ridewise.plans import prepare, summaries
-from ridewise.sources.tables import read_rides_typed as typed_ride_table
-from ridewise.sources.tables import read_table, typed_stations, unparsed_time_counts
+from ridewise.schema import RIDE_COLUMNS
+from ridewise.sources.tables import read_table, typed_rides, typed_stations, unparsed_time_counts
 
 log = logging.getLogger(__name__)
 
 
-def rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed ride table, one row per ride."""
-    return typed_ride_table(read_table(spark, tables_dir, "trips"))
+def rides(
+    spark: SparkSession,
+    tables_dir: str,
+    cols: Sequence[str] | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """Typed rides, one row per ride.
+
+    ``where`` filters ride lines before de-duplication and ``cols`` keeps
+    only the columns a job needs (``ride_id`` included), so the filter
+    reaches the Parquet scan and the de-duplicating hash aggregate shuffles
+    only those columns.  Both are exact because repeated lines of a ride are
+    identical copies.
+    """
+    lines = typed_rides(read_table(spark, tables_dir, "trips"), dedupe=False)
+    if where is not None:
+        lines = lines.filter(where)
+    return lines.select(*(cols or RIDE_COLUMNS)).distinct()
 
 
 def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,14 +46,30 @@ def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_stations(read_table(spark, tables_dir, "stations"))
 
 
-def eda_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+def eda_where() -> Column:
+    """Both station numbers present and neither retired."""
+    return filters.station_not_retired("start_station_id") & filters.station_not_retired("end_station_id")
+
+
+def eda_rides(spark: SparkSession, tables_dir: str, cols: Sequence[str] | None = None) -> DataFrame:
     """Rides with both stations known and not retired; nothing else filtered."""
-    return filters.eda_rides(rides(spark, tables_dir))
+    return rides(spark, tables_dir, cols, eda_where())
 
 
-def enriched_eda_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enriched_eda_rides(spark: SparkSession, tables_dir: str, cols: Sequence[str] = ("ride_id", "duration_s")) -> DataFrame:
     """EDA rides with start capacity and both stations' coordinates."""
-    return joins.attach_both_stations(eda_rides(spark, tables_dir), stations(spark, tables_dir))
+    keep = list(dict.fromkeys([*cols, "start_station_id", "end_station_id"]))
+    return joins.attach_both_stations(eda_rides(spark, tables_dir, keep), stations(spark, tables_dir))
+
+
+CLEAN_COLS = ["ride_id", "duration_s", "start_ts", "start_station_id", "member_type"]
+_ROUND_COLS = ["ride_id", "member_type", "start_station_id", "end_station_id"]
+_HOURLY_COLS = ["ride_id", "member_type", "start_ts", "duration_s"]
+
+
+def clean_ride_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch job's clean rides, filtered before de-duplication."""
+    return rides(spark, tables_dir, CLEAN_COLS, filters.clean_rides_predicate())
 
 
 # --------------------------------------------------------------------------- reading
@@ -55,27 +88,23 @@ def read_stations_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- filters and joins
 
 def filter_duration_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filters.filter_duration_range(rides(spark, tables_dir)).select("ride_id", "duration_s")
+    return rides(spark, tables_dir, ["ride_id", "duration_s"], filters.duration_in_range("duration_s"))
 
 
 def exclude_unknown_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filters.exclude_unknown_members(rides(spark, tables_dir)).select("ride_id", "member_type")
+    return rides(spark, tables_dir, ["ride_id", "member_type"], filters.member_type_not("member_type"))
 
 
 def exclude_retired_start_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filters.exclude_retired_start(rides(spark, tables_dir)).select("ride_id", "start_station_id")
+    return rides(spark, tables_dir, ["ride_id", "start_station_id"], filters.station_not_retired("start_station_id"))
 
 
 def exclude_retired_both_ends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filters.exclude_retired_both_ends(rides(spark, tables_dir)).select(
-        "ride_id", "start_station_id", "end_station_id"
-    )
+    return eda_rides(spark, tables_dir, ["ride_id", "start_station_id", "end_station_id"])
 
 
 def clean_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filters.clean_rides(rides(spark, tables_dir)).select(
-        "ride_id", "duration_s", "start_ts", "start_station_id", "member_type"
-    )
+    return clean_ride_rows(spark, tables_dir)
 
 
 def station_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,14 +112,14 @@ def station_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_start_station(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = filters.clean_rides(rides(spark, tables_dir))
-    return joins.attach_start_station(clean, stations(spark, tables_dir)).select(
+    return joins.attach_start_station(clean_ride_rows(spark, tables_dir), stations(spark, tables_dir)).select(
         "ride_id", "start_station_id", "start_station_lat", "start_station_long"
     )
 
 
 def attach_both_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return joins.attach_both_stations(rides(spark, tables_dir), stations(spark, tables_dir)).select(
+    both = rides(spark, tables_dir, ["ride_id", "start_station_id", "end_station_id"])
+    return joins.attach_both_stations(both, stations(spark, tables_dir)).select(
         "ride_id", "station_total_bikes", "start_station_lat", "start_station_long",
         "end_station_lat", "end_station_long",
     )
@@ -100,21 +129,23 @@ def attach_both_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_parts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = calendar_parts(F.col("start_ts"))
-    return rides(spark, tables_dir).select("ride_id", *[c.alias(n) for n, c in parts.items()])
+    return rides(spark, tables_dir, ["ride_id", "start_ts"]).select("ride_id", *[c.alias(n) for n, c in parts.items()])
 
 
 def cyclical_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = cyclical_features(F.col("start_ts"))
-    return rides(spark, tables_dir).select("ride_id", *[c.alias(n) for n, c in feats.items()])
+    return rides(spark, tables_dir, ["ride_id", "start_ts"]).select("ride_id", *[c.alias(n) for n, c in feats.items()])
 
 
 def log_duration_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rides(spark, tables_dir).select("ride_id", log_label(F.col("duration_s")).alias("label"))
+    return rides(spark, tables_dir, ["ride_id", "duration_s"]).select(
+        "ride_id", log_label(F.col("duration_s")).alias("label")
+    )
 
 
 def category_crosses(spark: SparkSession, tables_dir: str) -> DataFrame:
     wd = F.weekday("start_ts")
-    return rides(spark, tables_dir).select(
+    return rides(spark, tables_dir, ["ride_id", "start_ts", "member_type"]).select(
         "ride_id",
         cross(F.hour("start_ts"), wd).alias("hour_and_weekday"),
         cross(F.col("member_type"), wd).alias("member_type_and_weekday"),
@@ -122,13 +153,15 @@ def category_crosses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_planar_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    enriched = joins.attach_both_stations(rides(spark, tables_dir), stations(spark, tables_dir))
+    both = rides(spark, tables_dir, ["ride_id", "start_station_id", "end_station_id"])
+    enriched = joins.attach_both_stations(both, stations(spark, tables_dir))
     return summaries.with_planar_distance(enriched).select("ride_id", "distance_deg")
 
 
 def stack_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start and end coordinates of each ride as one point table (two rows per ride)."""
-    enriched = joins.attach_both_stations(rides(spark, tables_dir), stations(spark, tables_dir))
+    both = rides(spark, tables_dir, ["ride_id", "start_station_id", "end_station_id"])
+    enriched = joins.attach_both_stations(both, stations(spark, tables_dir))
     points = enriched.select(
         "ride_id",
         F.inline(
@@ -146,7 +179,8 @@ def stack_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- monitoring
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare.stage_counts(rides(spark, tables_dir), stations(spark, tables_dir))
+    cols = ["ride_id", "duration_s", "member_type", "start_station_id"]
+    return prepare.stage_counts(rides(spark, tables_dir, cols), stations(spark, tables_dir))
 
 
 def missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,49 +191,49 @@ def missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ride_counts_by_member_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rides from known start stations per member type and weekday."""
-    clean = filters.clean_rides(rides(spark, tables_dir))
-    joined = joins.attach_start_station(clean, stations(spark, tables_dir))
+    joined = joins.attach_start_station(clean_ride_rows(spark, tables_dir), stations(spark, tables_dir))
     return summaries.ride_counts_by_member_weekday(joined)
 
 
 def longest_ride(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.longest_ride(eda_rides(spark, tables_dir))
+    return summaries.longest_ride(eda_rides(spark, tables_dir, ["ride_id", "duration_s"]))
 
 
 def ride_counts_by_member(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.ride_counts_by_member(eda_rides(spark, tables_dir))
+    return summaries.ride_counts_by_member(eda_rides(spark, tables_dir, ["ride_id", "member_type"]))
 
 
 def ride_counts_by_member_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.ride_counts_by_member_month(eda_rides(spark, tables_dir))
+    return summaries.ride_counts_by_member_month(eda_rides(spark, tables_dir, ["ride_id", "member_type", "start_ts"]))
 
 
 def round_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.round_trip_counts(eda_rides(spark, tables_dir))
+    return summaries.round_trip_counts(eda_rides(spark, tables_dir, _ROUND_COLS))
 
 
 def casual_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.round_trip_segment(eda_rides(spark, tables_dir), "Casual")
+    return summaries.round_trip_segment(eda_rides(spark, tables_dir, [*_ROUND_COLS, "duration_s"]), "Casual")
 
 
 def member_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.member_type_profile(eda_rides(spark, tables_dir))
+    cols = [*_ROUND_COLS, "duration_s", "start_ts"]
+    return summaries.member_type_profile(eda_rides(spark, tables_dir, cols))
 
 
 # --------------------------------------------------------------------------- distributions
 
 def duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.histogram(eda_rides(spark, tables_dir), "duration_s", 50)
+    return summaries.histogram(eda_rides(spark, tables_dir, ["ride_id", "duration_s"]), "duration_s", 50)
 
 
 def log_duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    logged = eda_rides(spark, tables_dir).select(log_label(F.col("duration_s")).alias("y"))
+    logged = eda_rides(spark, tables_dir, ["ride_id", "duration_s"]).select(log_label(F.col("duration_s")).alias("y"))
     return summaries.histogram(logged, "y", 50)
 
 
 def duration_histogram_by_member(spark: SparkSession, tables_dir: str) -> DataFrame:
     logged = (
-        eda_rides(spark, tables_dir)
+        eda_rides(spark, tables_dir, ["ride_id", "member_type", "duration_s"])
         .filter(F.col("member_type").isin("Casual", "Member"))
         .select("member_type", log_label(F.col("duration_s")).alias("y"))
     )
@@ -207,17 +241,19 @@ def duration_histogram_by_member(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def hourly_log_duration_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hy = summaries.hourly_log_duration(eda_rides(spark, tables_dir))
+    hy = summaries.hourly_log_duration(eda_rides(spark, tables_dir, _HOURLY_COLS))
     return summaries.box_stats(hy, "y", ["hour"])
 
 
 def hourly_member_log_duration_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hy = summaries.hourly_log_duration(eda_rides(spark, tables_dir)).filter(F.col("member_type").isNotNull())
+    hy = summaries.hourly_log_duration(eda_rides(spark, tables_dir, _HOURLY_COLS)).filter(
+        F.col("member_type").isNotNull()
+    )
     return summaries.box_stats(hy, "y", ["hour", "member_type"])
 
 
 def approx_hourly_log_duration_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hy = summaries.hourly_log_duration(eda_rides(spark, tables_dir))
+    hy = summaries.hourly_log_duration(eda_rides(spark, tables_dir, _HOURLY_COLS))
     return summaries.approx_quartiles(hy, "y", ["hour"])
 
 
@@ -228,7 +264,9 @@ def distance_duration_density(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def distance_log_duration_density_by_member(spark: SparkSession, tables_dir: str) -> DataFrame:
-    e = summaries.with_planar_distance(enriched_eda_rides(spark, tables_dir)).filter(
+    e = summaries.with_planar_distance(
+        enriched_eda_rides(spark, tables_dir, ["ride_id", "duration_s", "member_type"])
+    ).filter(
         F.col("member_type").isNotNull()
     )
     e = e.select("member_type", "distance_deg", log_label(F.col("duration_s")).alias("y"))
@@ -238,7 +276,8 @@ def distance_log_duration_density_by_member(spark: SparkSession, tables_dir: str
 # --------------------------------------------------------------------------- stations and map framing
 
 def station_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.station_coordinates(eda_rides(spark, tables_dir), stations(spark, tables_dir))
+    used = eda_rides(spark, tables_dir, ["ride_id", "start_station_id", "end_station_id"])
+    return summaries.station_coordinates(used, stations(spark, tables_dir))
 
 
 def station_bounding_box(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,7 +293,7 @@ def cluster_feature_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview(
-        rides(spark, tables_dir).select("ride_id", "duration_s", "start_ts", "start_station_id", "member_type"),
+        rides(spark, tables_dir, ["ride_id", "duration_s", "start_ts", "start_station_id", "member_type"]),
         ["ride_id"],
         10,
     )
@@ -262,10 +301,10 @@ def preview_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cap_rows_per_file(spark: SparkSession, tables_dir: str, n: int = 300_000) -> DataFrame:
     """At most ``n`` earliest rides per source file (start time, nulls last, then ride id)."""
-    base = rides(spark, tables_dir).select("ride_id", "source_file", "start_ts")
+    base = rides(spark, tables_dir, ["ride_id", "source_file", "start_ts"])
     kept = first_n_per_group(base, ["source_file"], ["start_ts", "ride_id"], n, out="pos")
     return kept.select("ride_id", "source_file", F.col("pos").cast("bigint"))
 
 
 def sample_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keyed_sample(rides(spark, tables_dir).select("ride_id"), 0.5, 333).select("ride_id", "u")
+    return keyed_sample(rides(spark, tables_dir, ["ride_id"]), 0.5, 333).select("ride_id", "u")

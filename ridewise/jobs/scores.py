@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridewise.jobs.explore import rides
+
+# Ride facts a score needs.
+FACTS = ["ride_id", "duration_s", "start_ts", "member_type"]
 from ridewise.plans import scores as sc
 from ridewise.sources.tables import read_table
 
 
 def _counted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sc.counted_scores(read_table(spark, tables_dir, "trip_scores"), rides(spark, tables_dir))
+    return sc.counted_scores(read_table(spark, tables_dir, "trip_scores"), rides(spark, tables_dir, FACTS))
 
 
 def holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,4 +45,4 @@ def residual_normal_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def score_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sc.score_coverage(read_table(spark, tables_dir, "trip_scores"), rides(spark, tables_dir))
+    return sc.score_coverage(read_table(spark, tables_dir, "trip_scores"), rides(spark, tables_dir, FACTS))

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewise.jobs.explore import rides, stations
+from ridewise.jobs.explore import CLEAN_COLS, clean_ride_rows, rides, stations
 from ridewise.operators import sampling
 from ridewise.plans import prepare
 
@@ -16,14 +16,14 @@ log = logging.getLogger(__name__)
 
 def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training table (no monitoring side effects)."""
-    return prepare.prepare_training_table(rides(spark, tables_dir), stations(spark, tables_dir))
+    return prepare.prepare_training_table(clean_ride_rows(spark, tables_dir), stations(spark, tables_dir))
 
 
 def prepare_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training table; rows left after each stage are logged for monitoring."""
-    r, s = rides(spark, tables_dir), stations(spark, tables_dir)
-    log.info("preparation stage counts: %s", prepare.preparation_counts(r, s))
-    return prepare.prepare_training_table(r, s)
+    s = stations(spark, tables_dir)
+    log.info("preparation stage counts: %s", prepare.preparation_counts(rides(spark, tables_dir, CLEAN_COLS), s))
+    return prepare.prepare_training_table(clean_ride_rows(spark, tables_dir), s)
 
 
 def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,21 +49,31 @@ def exclude_retired_both_ends(rides: DataFrame, retired: Iterable[int] = RETIRED
     )
 
 
-def clean_rides(
-    rides: DataFrame,
+def clean_rides_predicate(
     lo: int = MIN_DURATION_S,
     hi: int = MAX_DURATION_S,
     excluded_members: Iterable[str] = (UNKNOWN_MEMBER,),
     retired: Iterable[int] = RETIRED_STATIONS,
-) -> DataFrame:
-    """The batch job's three ride filters in one predicate (pushed to the scan)."""
-    return rides.filter(
+) -> Column:
+    """Duration bounds, known member type and non-retired start station."""
+    return (
         duration_in_range("duration_s", lo, hi)
         & member_type_not("member_type", excluded_members)
         & station_not_retired("start_station_id", retired)
     )
 
 
+def clean_rides(
+    rides: DataFrame,
+    lo: int = MIN_DURATION_S,
+    hi: int = MAX_DURATION_S,
+    excluded_members: Iterable[str] = (UNKNOWN_MEMBER,),
+    retired: Iterable[int] = RETIRED_STATIONS,
+) -> DataFrame:
+    """The batch job's three ride filters in one predicate (pushed to the scan)."""
+    return rides.filter(clean_rides_predicate(lo, hi, excluded_members, retired))
+
+
 def eda_rides(rides: DataFrame, retired: Iterable[int] = RETIRED_STATIONS) -> DataFrame:
     """Rides the exploration works on: both stations known and not retired.
 
