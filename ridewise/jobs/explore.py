@@ -308,3 +308,16 @@ def cap_rows_per_file(spark: SparkSession, tables_dir: str, n: int = 300_000) ->
 
 def sample_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed_sample(rides(spark, tables_dir, ["ride_id"]), 0.5, 333).select("ride_id", "u")
+
+
+# --------------------------------------------------------------------------- activity patterns
+
+def station_usage_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures and arrivals per station and hour, for a station activity map."""
+    cols = ["ride_id", "start_ts", "start_station_id", "end_station_id"]
+    return summaries.station_usage_by_hour(eda_rides(spark, tables_dir, cols))
+
+
+def member_weekday_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commute and leisure patterns: rides per member type, weekday and hour."""
+    return summaries.member_weekday_hour_counts(eda_rides(spark, tables_dir, _HOURLY_COLS))

@@ -490,3 +490,19 @@ m AS (SELECT AVG(a) AS ma, stddev_pop(a) AS sa, AVG(b) AS mb, stddev_pop(b) AS s
        CASE WHEN se = 0 THEN 0.0 ELSE (e - me) / se END AS z_duration
 FROM cf CROSS JOIN m""",
 )
+
+STATION_USAGE_BY_HOUR_SQL = with_ctes(
+    TYPED_RIDES_CTE, EDA_CTE,
+    body="""SELECT station_id, hour, CAST(SUM(dep) AS BIGINT) AS n_departures, CAST(SUM(arr) AS BIGINT) AS n_arrivals FROM (
+  SELECT start_station_id AS station_id, CAST(hour(start_ts) AS INTEGER) AS hour, 1 AS dep, 0 AS arr FROM eda WHERE start_ts IS NOT NULL
+  UNION ALL
+  SELECT end_station_id, CAST(hour(start_ts) AS INTEGER), 0, 1 FROM eda WHERE start_ts IS NOT NULL)
+GROUP BY 1, 2""",
+)
+
+MEMBER_WEEKDAY_HOUR_COUNTS_SQL = with_ctes(
+    TYPED_RIDES_CTE, EDA_CTE,
+    body="""SELECT member_type, CAST(isodow(start_ts) - 1 AS INTEGER) AS weekday, CAST(hour(start_ts) AS INTEGER) AS hour,
+       COUNT(*) AS n_rides, AVG(duration_s) AS mean_duration_s
+FROM eda WHERE start_ts IS NOT NULL GROUP BY 1, 2, 3""",
+)

@@ -383,3 +383,35 @@ def with_planar_distance(enriched: DataFrame) -> DataFrame:
 def with_calendar_parts(rides: DataFrame) -> DataFrame:
     """Add the six calendar parts of ``start_ts``."""
     return rides.withColumns(calendar_parts(F.col("start_ts")))
+
+
+# --------------------------------------------------------------------------- activity patterns
+
+def station_usage_by_hour(rides: DataFrame) -> DataFrame:
+    """Departures and arrivals per station and start hour (years pooled).
+
+    Each ride counts once at its start station (departure) and once at its
+    end station (arrival), both in the hour the ride started.
+    """
+    hour = F.hour("start_ts")
+    ends = rides.filter(F.col("start_ts").isNotNull()).select(
+        hour.alias("hour"),
+        F.inline(
+            F.array(
+                F.struct(F.col("start_station_id").alias("station_id"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+                F.struct(F.col("end_station_id").alias("station_id"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+            )
+        ),
+    )
+    return ends.groupBy("station_id", "hour").agg(
+        F.sum("dep").cast("bigint").alias("n_departures"), F.sum("arr").cast("bigint").alias("n_arrivals")
+    )
+
+
+def member_weekday_hour_counts(rides: DataFrame) -> DataFrame:
+    """Rides and mean duration per member type, weekday (Monday 0) and start hour."""
+    return (
+        rides.filter(F.col("start_ts").isNotNull())
+        .groupBy("member_type", F.weekday("start_ts").alias("weekday"), F.hour("start_ts").alias("hour"))
+        .agg(F.count("*").alias("n_rides"), F.avg("duration_s").alias("mean_duration_s"))
+    )

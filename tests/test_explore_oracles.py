@@ -47,6 +47,8 @@ CASES = [
     (explore.preview_rides, sql.PREVIEW_RIDES_SQL),
     (explore.cap_rows_per_file, sql.CAP_ROWS_PER_FILE_SQL),
     (explore.sample_rides, sql.SAMPLE_RIDES_SQL),
+    (explore.station_usage_by_hour, sql.STATION_USAGE_BY_HOUR_SQL),
+    (explore.member_weekday_hour_counts, sql.MEMBER_WEEKDAY_HOUR_COUNTS_SQL),
 ]
 
 
