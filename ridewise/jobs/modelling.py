@@ -51,7 +51,7 @@ def index_member_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def one_hot_member_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = split_prepared(spark, tables_dir)
-    model = Pipeline(stages=[fe.member_indexer(), fe.member_one_hot()]).fit(_train(data))
+    model = fe.member_indicators(strict=True).fit(_train(data))
     return model.transform(data).select("ride_id", vector_to_array("member_vec").alias("member_vec"))
 
 
@@ -63,7 +63,7 @@ def aligned_dummies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = split_prepared(spark, tables_dir)
-    model = Pipeline(stages=[fe.member_indexer(), fe.member_one_hot(), fe.job_assembler()]).fit(_train(data))
+    model = Pipeline(stages=[fe.member_indicators(), fe.job_assembler()]).fit(_train(data))
     return model.transform(data).select("ride_id", vector_to_array("features").alias("features"))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.param.shared import HasInputCols, HasOutputCols, Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol, HasOutputCols, Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,62 @@ def member_one_hot() -> OneHotEncoder:
     return OneHotEncoder(inputCols=["member_idx"], outputCols=["member_vec"], dropLast=True)
 
 
+class CategoryIndicators(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Indicator vector of a category, most frequent level first, last level dropped.
+
+    Levels are learned on the fitting rows (ties in frequency broken by text).
+    A value that is not a learned level, or null, gives all zeros like the
+    dropped level; with ``strict`` it fails the job instead.  The vector is
+    built from column comparisons, so transforming stays JVM-side.
+    """
+
+    strict = Param(Params._dummy(), "strict", "fail on unseen levels", typeConverter=TypeConverters.toBoolean)
+
+    @keyword_only
+    def __init__(self, *, inputCol=None, outputCol=None, strict=False):
+        super().__init__()
+        self._setDefault(strict=False)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> "CategoryIndicatorsModel":
+        c = self.getInputCol()
+        # One row per distinct level: the vocabulary of a category.
+        counts = dataset.filter(F.col(c).isNotNull()).groupBy(c).count().collect()
+        labels = [r[c] for r in sorted(counts, key=lambda r: (-r["count"], r[c]))]
+        return CategoryIndicatorsModel(
+            inputCol=c, outputCol=self.getOutputCol(), labels=labels, strict=self.getOrDefault(self.strict)
+        )
+
+
+class CategoryIndicatorsModel(Model, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    labels = Param(Params._dummy(), "labels", "levels, most frequent first", typeConverter=TypeConverters.toListString)
+    strict = Param(Params._dummy(), "strict", "fail on unseen levels", typeConverter=TypeConverters.toBoolean)
+
+    @keyword_only
+    def __init__(self, *, inputCol=None, outputCol=None, labels=None, strict=False):
+        super().__init__()
+        self._setDefault(strict=False)
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        from pyspark.ml.functions import array_to_vector
+
+        c = F.col(self.getInputCol())
+        labels = self.getOrDefault(self.labels)
+        entries = [F.when(c == F.lit(lv), F.lit(1.0)).otherwise(F.lit(0.0)) for lv in labels[:-1]]
+        arr = F.array(*entries) if entries else F.array().cast("array<double>")
+        vec = array_to_vector(arr)
+        if self.getOrDefault(self.strict):
+            vec = F.when(c.isin(labels), vec).otherwise(
+                F.raise_error(F.concat(F.lit("level unseen in training: "), F.coalesce(c, F.lit("NULL"))))
+            )
+        return dataset.withColumn(self.getOutputCol(), vec)
+
+
+def member_indicators(strict: bool = False) -> CategoryIndicators:
+    return CategoryIndicators(inputCol="member_type", outputCol="member_vec", strict=strict)
+
+
 def job_assembler(numeric: Sequence[str] = JOB_NUMERIC) -> VectorAssembler:
     return VectorAssembler(inputCols=[*numeric, "member_vec"], outputCol="features", handleInvalid="error")
 
@@ -40,15 +96,14 @@ def sd_scaler() -> StandardScaler:
     return StandardScaler(inputCol="features", outputCol="scaled", withMean=False, withStd=True)
 
 
-def job_feature_pipeline(handle_invalid: str = "error") -> Pipeline:
+def job_feature_pipeline(strict: bool = False) -> Pipeline:
     """Encoding, assembly and scaling of the batch job, fitted on training rows.
 
-    With ``handle_invalid='keep'`` a member type unseen in training (a rare
-    spelling that falls in one validation fold only) gets an all-zero
-    indicator instead of failing the job; the vector then keeps one slot for
-    every training level.
+    A member type unseen in training (a rare spelling that falls in a test
+    or validation fold only) gets the all-zero indicator of the dropped
+    level unless ``strict``.
     """
-    return Pipeline(stages=[member_indexer(handle_invalid), member_one_hot(), job_assembler(), sd_scaler()])
+    return Pipeline(stages=[member_indicators(strict), job_assembler(), sd_scaler()])
 
 
 def frozen_dummies(input_col: str, output_col: str) -> Pipeline:
@@ -68,8 +123,8 @@ def frozen_dummies(input_col: str, output_col: str) -> Pipeline:
 
 def feature_names(model: PipelineModel, numeric: Sequence[str] = JOB_NUMERIC) -> list[str]:
     """Names of the assembled features: numeric columns then ``member_type_{level}``."""
-    indexer = next(s for s in model.stages if hasattr(s, "labelsArray"))
-    levels = indexer.labelsArray[0]
+    stage = next(s for s in model.stages if isinstance(s, CategoryIndicatorsModel))
+    levels = stage.getOrDefault(stage.labels)
     return [*numeric, *[f"member_type_{lv}" for lv in levels[:-1]]]
 
 
