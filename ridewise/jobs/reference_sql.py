@@ -415,16 +415,27 @@ scored AS (
   WHERE r.duration_s > -1 AND lower(CAST(s.prediction AS VARCHAR)) NOT IN ('nan', '-nan')
 )"""
 
+_ALL_SCORES = """
+allsc AS (
+  SELECT s.model, r.duration_s, s.prediction,
+         (r.ride_id IS NOT NULL AND r.duration_s > -1
+          AND lower(CAST(s.prediction AS VARCHAR)) NOT IN ('nan', '-nan')) AS counted
+  FROM trip_scores s LEFT JOIN rides r USING (ride_id)
+)"""
+
 HOLDOUT_RMSE_SQL = with_ctes(
-    TYPED_RIDES_CTE, SCORED_CTE,
-    body="SELECT model, COUNT(*) AS n, sqrt(AVG(residual * residual)) AS rmse FROM scored GROUP BY 1",
+    TYPED_RIDES_CTE, _ALL_SCORES,
+    body="""SELECT model, COUNT(*) FILTER (WHERE counted) AS n,
+       sqrt(AVG(CASE WHEN counted THEN (ln(1 + duration_s) - prediction) * (ln(1 + duration_s) - prediction) END)) AS rmse
+FROM allsc GROUP BY 1""",
 )
 
 RMSE_ORIGINAL_UNITS_SQL = with_ctes(
-    TYPED_RIDES_CTE, SCORED_CTE,
-    body="""SELECT model, sqrt(AVG((duration_s - (exp(prediction) - 1)) * (duration_s - (exp(prediction) - 1)))) AS rmse_seconds,
-       round_even(sqrt(AVG((duration_s - (exp(prediction) - 1)) * (duration_s - (exp(prediction) - 1)))) / 60, 2) AS rmse_minutes
-FROM scored GROUP BY 1""",
+    TYPED_RIDES_CTE, _ALL_SCORES,
+    """
+se AS (SELECT model, sqrt(AVG(CASE WHEN counted THEN (duration_s - (exp(prediction) - 1)) * (duration_s - (exp(prediction) - 1)) END)) AS rmse_seconds
+       FROM allsc GROUP BY 1)""",
+    body="SELECT model, rmse_seconds, round_even(rmse_seconds / 60, 2) AS rmse_minutes FROM se",
 )
 
 RMSE_BY_MEMBER_TYPE_SQL = with_ctes(

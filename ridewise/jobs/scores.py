@@ -17,11 +17,11 @@ def _counted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sc.rmse_by(_counted(spark, tables_dir), "model")
+    return sc.rmse_per_model(read_table(spark, tables_dir, "trip_scores"), rides(spark, tables_dir, FACTS))
 
 
 def rmse_original_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sc.rmse_original_units(_counted(spark, tables_dir))
+    return sc.rmse_original_units_per_model(read_table(spark, tables_dir, "trip_scores"), rides(spark, tables_dir, FACTS))
 
 
 def rmse_by_member_type(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,6 +63,26 @@ def rmse_by(counted: DataFrame, *group: str) -> DataFrame:
     return counted.groupBy(*group).agg(F.count("*").alias("n"), F.sqrt(F.avg(sq)).alias("rmse"))
 
 
+def rmse_per_model(scores: DataFrame, rides: DataFrame) -> DataFrame:
+    """Counted scores and RMSE per model; every model appears, RMSE null when none count."""
+    s = score_status(scores, rides)
+    counted = F.col("status") == "counted"
+    r = log_label(F.col("duration_s")) - F.col("prediction")
+    return s.groupBy("model").agg(
+        F.count_if(counted).alias("n"), F.sqrt(F.avg(F.when(counted, r * r))).alias("rmse")
+    )
+
+
+def rmse_original_units_per_model(scores: DataFrame, rides: DataFrame) -> DataFrame:
+    """RMSE in seconds and minutes per model; every model appears (null when none count)."""
+    s = score_status(scores, rides)
+    err = F.col("duration_s").cast("double") - inverse_label(F.col("prediction"))
+    secs = F.sqrt(F.avg(F.when(F.col("status") == "counted", err * err)))
+    return s.groupBy("model").agg(secs.alias("rmse_seconds")).withColumn(
+        "rmse_minutes", round_half_even(F.col("rmse_seconds") / 60.0)
+    )
+
+
 def rmse_with_bias(counted: DataFrame, *group: str) -> DataFrame:
     sq = F.col("residual") * F.col("residual")
     return counted.groupBy(*group).agg(
@@ -119,7 +139,7 @@ def residual_normal_quantiles(counted: DataFrame) -> DataFrame:
     """Sorted residuals against normal quantiles at Filliben's positions."""
     base = counted.select("model", "ride_id", "residual")
     ranked = running_position(base, ["residual", "ride_id"], ["model"], out="_before")
-    sizes = base.groupBy("model").agg(F.count("*").alias("_n"))
+    sizes = ranked.groupBy("model").agg(F.count("*").alias("_n"))
     i = F.col("_before") + 1
     n = F.col("_n").cast("double")
     last = F.pow(F.lit(0.5), F.lit(1.0) / n)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ridewise.functions.calendar import calendar_parts
 from ridewise.functions.numeric import equal_width_bin, log_label, planar_distance, round_half_even, widened_range
 from ridewise.operators.ordering import running_position
-from ridewise.session import bounded_broadcast
+from ridewise.session import bounded_broadcast, checkpointed
 
 
 # --------------------------------------------------------------------------- counts
@@ -219,7 +219,18 @@ def density_grid(
 _QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 
-def exact_quartiles(df: DataFrame, value: str, group: Sequence[str]) -> DataFrame:
+def value_counts(df: DataFrame, value: str, group: Sequence[str]) -> DataFrame:
+    """(group, value, count) with a map-side combine, materialised once.
+
+    The table is much smaller than the rides and is read several times by
+    the box statistics, so it is checkpointed rather than recomputed.
+    """
+    return checkpointed(df.groupBy(*group, value).agg(F.count("*").alias("_cnt")))
+
+
+def exact_quartiles(
+    df: DataFrame, value: str, group: Sequence[str], freq: DataFrame | None = None
+) -> DataFrame:
     """Exact quartiles per group, linear interpolation at position ``p*(n-1)``.
 
     Values are first collapsed to a frequency table (group, value, count)
@@ -228,7 +239,8 @@ def exact_quartiles(df: DataFrame, value: str, group: Sequence[str]) -> DataFram
     statistics needed (six per group) are picked by a range condition
     against a small target table.
     """
-    freq = df.groupBy(*group, value).agg(F.count("*").alias("_cnt"))
+    if freq is None:
+        freq = df.groupBy(*group, value).agg(F.count("*").alias("_cnt"))
     cum = running_position(freq, [value], group, weight="_cnt", out="_before")
     sizes = freq.groupBy(*group).agg(F.sum("_cnt").alias("n"))
     targets = []
@@ -257,13 +269,13 @@ def exact_quartiles(df: DataFrame, value: str, group: Sequence[str]) -> DataFram
 
 def box_stats(df: DataFrame, value: str, group: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers at the most extreme values within 1.5 IQR, and outliers."""
-    q = exact_quartiles(df, value, group).withColumn("_iqr", F.col("q3") - F.col("q1"))
+    freq = value_counts(df, value, group)
+    q = exact_quartiles(df, value, group, freq).withColumn("_iqr", F.col("q3") - F.col("q1"))
     fences = q.select(
         *group,
         (F.col("q1") - 1.5 * F.col("_iqr")).alias("_lf"),
         (F.col("q3") + 1.5 * F.col("_iqr")).alias("_uf"),
     )
-    freq = df.groupBy(*group, value).agg(F.count("*").alias("_cnt"))
     v = F.col(value).cast("double")
     whisk = (
         freq.join(fences, list(group))
