@@ -26,11 +26,6 @@ def member_indexer(handle_invalid: str = "error") -> StringIndexer:
     )
 
 
-def member_one_hot() -> OneHotEncoder:
-    """Index to indicator vector, last level dropped."""
-    return OneHotEncoder(inputCols=["member_idx"], outputCols=["member_vec"], dropLast=True)
-
-
 class CategoryIndicators(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Indicator vector of a category, most frequent level first, last level dropped.
 

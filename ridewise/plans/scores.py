@@ -57,12 +57,6 @@ def score_coverage(scores: DataFrame, rides: DataFrame) -> DataFrame:
     )
 
 
-def rmse_by(counted: DataFrame, *group: str) -> DataFrame:
-    """Counted scores and RMSE on the log label per group."""
-    sq = F.col("residual") * F.col("residual")
-    return counted.groupBy(*group).agg(F.count("*").alias("n"), F.sqrt(F.avg(sq)).alias("rmse"))
-
-
 def rmse_per_model(scores: DataFrame, rides: DataFrame) -> DataFrame:
     """Counted scores and RMSE per model; every model appears, RMSE null when none count."""
     s = score_status(scores, rides)
@@ -90,15 +84,6 @@ def rmse_with_bias(counted: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def rmse_original_units(counted: DataFrame) -> DataFrame:
-    """RMSE after mapping label and prediction back to seconds, and in minutes."""
-    err = F.col("duration_s").cast("double") - inverse_label(F.col("prediction"))
-    secs = F.sqrt(F.avg(err * err))
-    return counted.groupBy("model").agg(secs.alias("rmse_seconds")).withColumn(
-        "rmse_minutes", round_half_even(F.col("rmse_seconds") / 60.0)
-    )
-
-
 def residual_histogram(counted: DataFrame, n_bins: int = 10) -> DataFrame:
     return histogram(counted.select("model", "residual"), "residual", n_bins, ["model"])
 

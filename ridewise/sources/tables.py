@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewise.functions.calendar import parse_wallclock
-from ridewise.schema import RIDE_COLUMNS
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,7 +40,7 @@ def typed_rides(trips: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
-def unparsed_time_counts(rides: DataFrame, trips_dedup: DataFrame | None = None) -> dict[str, int]:
+def unparsed_time_counts(rides: DataFrame) -> dict[str, int]:
     """Count typed rides whose start or end time did not parse (one pass)."""
     row = rides.agg(
         F.count_if(F.col("start_ts").isNull()).alias("start"),
@@ -50,11 +49,6 @@ def unparsed_time_counts(rides: DataFrame, trips_dedup: DataFrame | None = None)
     return {"start_ts": int(row["start"]), "end_ts": int(row["end"])}
 
 
-def read_rides_typed(trips: DataFrame) -> DataFrame:
-    """The typed ride table, columns in canonical order."""
-    return typed_rides(trips).select(*RIDE_COLUMNS)
-
-
 class DuplicateStationError(ValueError):
     """Two station rows share a terminal number; joins would multiply rides."""
 

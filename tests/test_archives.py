@@ -12,7 +12,6 @@ import io
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from ridewise.jobs.landing import export_rides, ingest_archives, land_rides, sample_archive_rides
 from ridewise.sources.archives import archive_rides, header_layouts
