@@ -66,7 +66,7 @@ def start_archive_ingest(
     With ``available_now`` the query processes every archive present and
     stops; otherwise it polls the landing folder every ``processing_time``.
     """
-    rides = archive_rides(landed_archives(spark, landing_dir, max_files_per_trigger), spread=False)
+    rides = archive_rides(landed_archives(spark, landing_dir, max_files_per_trigger))
     writer = (
         rides.writeStream.format("parquet")
         .partitionBy("year")

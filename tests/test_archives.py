@@ -127,3 +127,18 @@ def test_landing_round_trip(spark, tmp_path):
     assert [r.year for r in got] == [2017, None]
     assert sorted(tuple(r)[:-1] for r in got) == sorted(tuple(r) for r in rides.collect())
     assert spark.read.parquet(str(tmp_path / "landed" / "stations")).count() == 1
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2])
+def test_every_compression_method_reads_the_same(spark, method):
+    text = OLD + "\r\n" + "".join(
+        f'{60 + i},2012-05-0{1 + i % 9} 10:00:00,,3100{i % 10},"St {i}, ""x""",31001,Hub,Member\r\n' for i in range(3000)
+    )
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", compression=method) as zf:
+        zf.writestr("big.csv", text)
+        zf.writestr("empty.csv", "")
+    df = spark.createDataFrame([("a.zip", buf.getvalue())], "path string, content binary")
+    rows = sorted(archive_rides(df).collect(), key=lambda r: r.line_no)
+    assert len(rows) == 3000 and rows[-1].duration_s == 60 + 2999
+    assert rows[7].start_station_name == 'St 7, "x"' and rows[0].end_ts is None
