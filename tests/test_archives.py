@@ -80,10 +80,11 @@ def test_header_layouts(archives):
 
 
 def test_ingest_lands_by_year_and_reruns_idempotently(spark, archives, tmp_path):
-    out = str(tmp_path / "rides")
-    first = ingest_archives(archives, out).collect()
-    again = ingest_archives(archives, out).collect()
+    first = ingest_archives(archives, str(tmp_path / "rides")).collect()
+    again = ingest_archives(archives, str(tmp_path / "rerun")).collect()
     assert sorted(first) == sorted(again) and len(again) == 6
+    with pytest.raises(Exception):
+        ingest_archives(archives, str(tmp_path / "rides"))
     years = {p.name for p in (tmp_path / "rides").iterdir() if p.name.startswith("year=")}
     assert years == {"year=2011", "year=2013", "year=__HIVE_DEFAULT_PARTITION__"}
 
@@ -122,7 +123,7 @@ def test_landing_round_trip(spark, tmp_path):
     rides = spark.createDataFrame(rows, RIDE_SCHEMA)
     stations = spark.createDataFrame([(31000, 38.9, -77.0, 3, 4)], "station_id int, lat double, lon double, bikes int, empty_docks int")
     first = sorted(land_rides(rides, stations, str(tmp_path / "landed")).collect())
-    got = sorted(land_rides(rides, stations, str(tmp_path / "landed")).collect())
+    got = sorted(land_rides(rides, stations, str(tmp_path / "landed_again")).collect())
     assert got == first
     assert [r.year for r in got] == [2017, None]
     assert sorted(tuple(r)[:-1] for r in got) == sorted(tuple(r) for r in rides.collect())
