@@ -42,6 +42,7 @@ def scaled_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[
 # --------------------------------------------------------------------------- encodings
 
 def index_member_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member-type indices learned on training rows, most frequent first, with counts."""
     train = _train(split_prepared(spark, tables_dir))
     indexed = fe.member_indexer().fit(train).transform(train)
     return indexed.groupBy("member_type", F.col("member_idx").cast("int").alias("idx")).agg(
@@ -50,24 +51,28 @@ def index_member_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_hot_member_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member-type indicator vectors (last level dropped); unseen levels fail the job."""
     data = split_prepared(spark, tables_dir)
     model = fe.member_indicators(strict=True).fit(_train(data))
     return model.transform(data).select("ride_id", vector_to_array("member_vec").alias("member_vec"))
 
 
 def aligned_dummies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frozen dummies of member type x day of week; unseen or null levels give zeros."""
     data = split_prepared(spark, tables_dir)
     model = fe.frozen_dummies("member_type_and_day_of_week", "dummies").fit(_train(data))
     return model.transform(data).select("ride_id", vector_to_array("dummies").alias("dummies"))
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch job's feature vector per prepared ride."""
     data = split_prepared(spark, tables_dir)
     model = Pipeline(stages=[fe.member_indicators(), fe.job_assembler()]).fit(_train(data))
     return model.transform(data).select("ride_id", vector_to_array("features").alias("features"))
 
 
 def scale_features_by_sd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature vectors divided by training standard deviations, not centred."""
     scaled, _ = scaled_table(spark, tables_dir)
     return scaled.select("ride_id", vector_to_array("scaled").alias("scaled"))
 
@@ -75,6 +80,7 @@ def scale_features_by_sd(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- single fits
 
 def fit_glm_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficients of a gaussian GLM of log duration on the scaled job features."""
     scaled, _ = scaled_table(spark, tables_dir)
     model = models.glm("scaled", "gaussian", 0.0).fit(_train(scaled))
     rows = [("intercept", -1, float(model.intercept))] + [
@@ -88,6 +94,7 @@ def _errors(model, train: DataFrame, test: DataFrame) -> tuple[float, float]:
 
 
 def fit_forest_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """50-tree forests of depth 3 and 5: train, test and mean-baseline RMSE."""
     scaled, _ = scaled_table(spark, tables_dir)
     train, test = _train(scaled), _test(scaled)
     base = models.mean_baseline_rmse(train, test)
@@ -99,6 +106,7 @@ def fit_forest_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_boosted_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """300 rounds of depth-5 boosting: train, test and mean-baseline RMSE."""
     scaled, _ = scaled_table(spark, tables_dir)
     train, test = _train(scaled), _test(scaled)
     tr, te = _errors(models.boosted("scaled", 300, 5, 0.1).fit(train), train, test)
@@ -107,6 +115,7 @@ def fit_boosted_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_leaf_budget_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """150-round boosting with 31 or 53 leaves per tree: test and baseline RMSE."""
     scaled, _ = scaled_table(spark, tables_dir)
     train, test = _train(scaled), _test(scaled)
     base = models.mean_baseline_rmse(train, test)
@@ -118,6 +127,7 @@ def fit_leaf_budget_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_lasso_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lasso coefficients for each penalty of the notebook grid."""
     scaled, _ = scaled_table(spark, tables_dir)
     train = _train(scaled)
     rows = []
@@ -129,6 +139,7 @@ def fit_lasso_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_ridge_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ridge coefficients with penalty 1 on sums of squares."""
     scaled, _ = scaled_table(spark, tables_dir)
     train = _train(scaled)
     m = models.ridge(train, "scaled", 1.0).fit(train)

@@ -57,6 +57,7 @@ enriched AS (
 
 
 def with_ctes(*ctes: str, body: str) -> str:
+    """Join named subqueries and a final SELECT into one statement."""
     return "WITH " + ",".join(ctes) + "\n" + body
 
 

@@ -27,14 +27,17 @@ def prepare_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each prepared ride's keyed train/test label, about 70/30."""
     return sampling.split_train_test(prepared(spark, tables_dir).select("ride_id"), 0.7, 33)
 
 
 def exact_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly one third of the prepared rides, drawn by keyed rank."""
     return sampling.exact_holdout(prepared(spark, tables_dir).select("ride_id"), 0.33, 33)
 
 
 def training_complement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared rides outside the exact holdout."""
     base = prepared(spark, tables_dir).select("ride_id")
     holdout = sampling.exact_holdout(base, 0.33, 33)
     return sampling.complement(base, holdout)

@@ -79,10 +79,12 @@ class CategoryIndicatorsModel(Model, HasInputCol, HasOutputCol, DefaultParamsRea
 
 
 def member_indicators(strict: bool = False) -> CategoryIndicators:
+    """Member-type indicators, most frequent first, last level dropped."""
     return CategoryIndicators(inputCol="member_type", outputCol="member_vec", strict=strict)
 
 
 def job_assembler(numeric: Sequence[str] = JOB_NUMERIC) -> VectorAssembler:
+    """Coordinates, ten cyclical values and member indicators into ``features``."""
     return VectorAssembler(inputCols=[*numeric, "member_vec"], outputCol="features", handleInvalid="error")
 
 

@@ -30,10 +30,12 @@ def station_not_retired(col: str, retired: Iterable[int] = RETIRED_STATIONS) ->
 
 
 def filter_duration_range(rides: DataFrame, lo: int = MIN_DURATION_S, hi: int = MAX_DURATION_S) -> DataFrame:
+    """Rides with ``lo <= duration_s <= hi``."""
     return rides.filter(duration_in_range("duration_s", lo, hi))
 
 
 def exclude_unknown_members(rides: DataFrame, excluded: Iterable[str] = (UNKNOWN_MEMBER,)) -> DataFrame:
+    """Rides with a member type that is present and not excluded."""
     return rides.filter(member_type_not("member_type", excluded))
 
 

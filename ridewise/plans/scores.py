@@ -47,6 +47,7 @@ def counted_scores(scores: DataFrame, rides: DataFrame) -> DataFrame:
 
 
 def score_coverage(scores: DataFrame, rides: DataFrame) -> DataFrame:
+    """Per model: all scores, and how many count or fail for each reason."""
     s = score_status(scores, rides)
     return s.groupBy("model").agg(
         F.count("*").alias("n_scores"),
@@ -78,6 +79,7 @@ def rmse_original_units_per_model(scores: DataFrame, rides: DataFrame) -> DataFr
 
 
 def rmse_with_bias(counted: DataFrame, *group: str) -> DataFrame:
+    """Counted scores, RMSE and mean residual per group."""
     sq = F.col("residual") * F.col("residual")
     return counted.groupBy(*group).agg(
         F.count("*").alias("n"), F.sqrt(F.avg(sq)).alias("rmse"), F.avg("residual").alias("mean_residual")
@@ -85,6 +87,7 @@ def rmse_with_bias(counted: DataFrame, *group: str) -> DataFrame:
 
 
 def residual_histogram(counted: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Equal-width residual histogram per model, empty bins included."""
     return histogram(counted.select("model", "residual"), "residual", n_bins, ["model"])
 
 
@@ -115,6 +118,7 @@ def _trend(df: DataFrame, x: str) -> DataFrame:
 
 
 def residual_run_sequence(positions: DataFrame) -> DataFrame:
+    """Positions and residuals with each model's least-squares trend."""
     pts = positions.select("model", "pos", "residual")
     # One row per model: adaptive execution broadcasts it.
     return pts.join(_trend(pts.withColumn("pos", F.col("pos").cast("double")), "pos"), "model")
