@@ -61,3 +61,23 @@ def test_cross_validation_laws(spark):
     mean = data.agg(F.avg("label")).first()[0]
     baseline = models.rmse(data.withColumn("p", F.lit(mean)), prediction="p")
     assert models.rmse(cv.bestModel.transform(data)) < baseline
+
+
+def test_parallel_grid_search_scores_every_candidate(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    from ridewise.ml.tuning import Candidate, parallel_grid_search
+
+    rng = np.random.default_rng(8)
+    rows = [(i, float(a), float(b), float(1 + 2 * a - b + rng.normal(scale=0.1)))
+            for i, (a, b) in enumerate(rng.normal(size=(500, 2)))]
+    df = spark.createDataFrame(rows, "ride_id bigint, a double, b double, label double")
+    df = VectorAssembler(inputCols=["a", "b"], outputCol="scaled").transform(df)
+    cands = [
+        Candidate("lasso", {"alpha": 1.0}, lambda _t: models.lasso("scaled", 1.0)),
+        Candidate("lasso", {"alpha": 0.01}, lambda _t: models.lasso("scaled", 0.01)),
+        Candidate("ridge", {"alpha": 1.0}, lambda t: models.ridge(t, "scaled", 1.0)),
+    ]
+    scores = parallel_grid_search(cands, df, 5, 3, parallelism=3)
+    assert len(scores) == 3 and all(s > 0 for s in scores)
+    assert scores[1] < scores[0] and scores[2] < scores[0]
