@@ -56,4 +56,5 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         if after == before:
             break
         before = after
-    return edges.select("node", F.col("low").alias("component"))
+    centres = edges.select(F.col("low").alias("node"), "low").distinct()
+    return edges.union(centres).select("node", F.col("low").alias("component"))
