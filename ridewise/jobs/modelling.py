@@ -67,7 +67,7 @@ def aligned_dummies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch job's feature vector per prepared ride."""
     data = split_prepared(spark, tables_dir)
-    model = Pipeline(stages=[fe.member_indicators(), fe.job_assembler()]).fit(_train(data))
+    model = Pipeline(stages=[fe.member_indicators(strict=True), fe.job_assembler()]).fit(_train(data))
     return model.transform(data).select("ride_id", vector_to_array("features").alias("features"))
 
 

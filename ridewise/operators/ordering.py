@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridewise.session import checkpointed
-
+from ridewise.session import bounded_broadcast, checkpointed
 
 _PART = "_rp_part"
 _LOCAL = "_rp_local"
@@ -101,8 +100,8 @@ def running_position(
     # At most one row per partition: a bound fixed by construction.
     res = scanned.join(F.broadcast(part_offsets), _PART)
     if group:
-        # One row per group; adaptive execution broadcasts it when small.
-        gs = group_start.withColumnsRenamed({g: f"_rp_g_{g}" for g in group})
+        # One row per group, from checkpointed rows, so the size check is cheap.
+        gs = bounded_broadcast(group_start).withColumnsRenamed({g: f"_rp_g_{g}" for g in group})
         cond = [F.col(g).eqNullSafe(F.col(f"_rp_g_{g}")) for g in group]
         res = res.join(gs, cond).drop(*[f"_rp_g_{g}" for g in group])
         start = F.col("_rp_gstart")

@@ -15,6 +15,7 @@ from ridewise.functions.normal import normal_quantile
 from ridewise.functions.numeric import inverse_label, log_label, round_half_even
 from ridewise.operators.ordering import running_position
 from ridewise.plans.summaries import histogram
+from ridewise.session import bounded_broadcast
 
 
 def score_status(scores: DataFrame, rides: DataFrame) -> DataFrame:
@@ -120,8 +121,8 @@ def _trend(df: DataFrame, x: str) -> DataFrame:
 def residual_run_sequence(positions: DataFrame) -> DataFrame:
     """Positions and residuals with each model's least-squares trend."""
     pts = positions.select("model", "pos", "residual")
-    # One row per model: adaptive execution broadcasts it.
-    return pts.join(_trend(pts.withColumn("pos", F.col("pos").cast("double")), "pos"), "model")
+    trend = _trend(pts.withColumn("pos", F.col("pos").cast("double")), "pos")
+    return pts.join(bounded_broadcast(trend), "model")
 
 
 def residual_normal_quantiles(counted: DataFrame) -> DataFrame:
@@ -137,9 +138,9 @@ def residual_normal_quantiles(counted: DataFrame) -> DataFrame:
         .when(i == 1, F.lit(1.0) - last)
         .otherwise((i - F.lit(0.3175)) / (n + F.lit(0.365)))
     )
-    pts = ranked.join(sizes, "model").select(
+    pts = ranked.join(bounded_broadcast(sizes), "model").select(
         "model", i.alias("i"), "residual", normal_quantile(m).alias("normal_quantile")
     )
-    return pts.join(_trend(pts, "normal_quantile"), "model")
+    return pts.join(bounded_broadcast(_trend(pts, "normal_quantile")), "model")
 
 

@@ -125,13 +125,13 @@ def _attach_stats(data: DataFrame, stats: DataFrame, group: Sequence[str]) -> Da
     """Attach per-group statistics to every row.
 
     With groups, ``stats`` holds one row per group and is joined on the group
-    keys; adaptive execution sees its materialised size and broadcasts it
-    when small (counting it first would cost another scan of the data).
+    keys.  It is checkpointed, so the size check before its broadcast costs no
+    further scan of the data.
     Without groups it is a single row, whose values are read once and
     attached as literals.
     """
     if group:
-        return data.join(stats, list(group), "inner")
+        return data.join(bounded_broadcast(checkpointed(stats)), list(group), "inner")
     row = stats.first()
     if row is None:
         return data.limit(0).withColumns({c: F.lit(None).cast("double") for c in stats.columns})

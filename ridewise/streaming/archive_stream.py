@@ -14,11 +14,14 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ridewise.schema import ARCHIVE_RIDE_SCHEMA
+from ridewise.sources.archives import archive_rides
+
+#: Archives may arrive with any age.  Spark's default skips files a week older than the newest one seen.
+MAX_FILE_AGE = "36500d"
 
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = T.StructType(
@@ -29,7 +32,6 @@ BINARY_FILE_SCHEMA = T.StructType(
         T.StructField("content", T.BinaryType(), True),
     ]
 )
-from ridewise.sources.archives import archive_rides
 
 
 def landed_archives(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,6 +45,7 @@ def landed_archives(spark: SparkSession, landing_dir: str, max_files_per_trigger
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.zip")
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

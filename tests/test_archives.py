@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import os
+import time
 import zipfile
 
 import pytest
 
 from ridewise.jobs.landing import export_rides, ingest_archives, land_rides, sample_archive_rides
 from ridewise.sources.archives import archive_rides, header_layouts
+from ridewise.streaming.archive_stream import read_ingested, start_archive_ingest
 
 OLD = "Duration,Start date,End date,Start station number,Start station,End station number,End station,Member type"
 SWAPPED = ("Duration,Start date,End date,Start station,Start station number,End station,End station number,"
@@ -143,3 +146,17 @@ def test_every_compression_method_reads_the_same(spark, method):
     rows = sorted(archive_rides(df).collect(), key=lambda r: r.line_no)
     assert len(rows) == 3000 and rows[-1].duration_s == 60 + 2999
     assert rows[7].start_station_name == 'St 7, "x"' and rows[0].end_ts is None
+
+
+def test_stream_lands_archives_of_any_age_once(spark, tmp_path):
+    landing, table, checkpoint = (str(tmp_path / name) for name in ("landing", "rides", "checkpoint"))
+    os.makedirs(landing)
+    line = "600,2011-01-03 08:00:00,2011-01-03 08:10:00,31000,Elm St,{},Hub,Member\n"
+    for name, age_days in (("new", 0), ("late", 400)):
+        path = f"{landing}/{name}.zip"
+        with open(path, "wb") as archive:
+            archive.write(_zip({f"{name}.csv": OLD + "\n" + line.format(age_days)}))
+        modified = time.time() - age_days * 86_400
+        os.utime(path, (modified, modified))
+        start_archive_ingest(spark, landing, table, checkpoint).awaitTermination()
+    assert sorted(r.end_station_id for r in read_ingested(spark, table).collect()) == [0, 400]

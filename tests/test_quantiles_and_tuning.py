@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from ridewise.ml import features as fe
@@ -50,34 +49,34 @@ def test_folds_are_disjoint_cover_and_balanced(spark):
 def test_cross_validation_laws(spark):
     data = _prepared(spark, n=700)
     estimator = models.glm("scaled")
-    pipeline = Pipeline(stages=[*fe.job_feature_pipeline().getStages(), estimator])
     maps = grid(estimator, [("family", ["gaussian", "gamma"]), ("regParam", [0.0, 0.1]), ("maxIter", [40, 50])])
-    cv = cross_validate(pipeline, maps, data, 7, 7, parallelism=4)
-    m = cv.avgMetrics
+    model, m = cross_validate(fe.job_feature_pipeline(), estimator, maps, data, 7, 7, parallelism=4)
     assert len(m) == 8 and all(v > 0 for v in m)
     assert abs(m[0] - m[1]) <= 1e-6 * m[0]
     best = best_index(m)
     assert m[best] == min(m) and all(m[i] > m[best] for i in range(best))
     mean = data.agg(F.avg("label")).first()[0]
     baseline = models.rmse(data.withColumn("p", F.lit(mean)), prediction="p")
-    assert models.rmse(cv.bestModel.transform(data)) < baseline
+    assert models.rmse(model.transform(data)) < baseline
 
 
-def test_parallel_grid_search_scores_every_candidate(spark):
+def test_shared_fits_equal_fits_of_their_own(spark, monkeypatch):
     from pyspark.ml.feature import VectorAssembler
 
-    from ridewise.ml.tuning import Candidate, parallel_grid_search
+    from ridewise.jobs import leaderboard
 
+    monkeypatch.setattr(leaderboard, "BOOSTING_ROUNDS", {"gbt": 9, "leaf_boost": 4})
     rng = np.random.default_rng(8)
     rows = [(i, float(a), float(b), float(1 + 2 * a - b + rng.normal(scale=0.1)))
-            for i, (a, b) in enumerate(rng.normal(size=(500, 2)))]
-    df = spark.createDataFrame(rows, "ride_id bigint, a double, b double, label double")
+            for i, (a, b) in enumerate(rng.normal(size=(400, 2)))]
+    df = spark.createDataFrame(rows, "ride_id bigint, a double, b double, label double").coalesce(1)
     df = VectorAssembler(inputCols=["a", "b"], outputCol="scaled").transform(df)
-    cands = [
-        Candidate("lasso", {"alpha": 1.0}, lambda _t: models.lasso("scaled", 1.0)),
-        Candidate("lasso", {"alpha": 0.01}, lambda _t: models.lasso("scaled", 0.01)),
-        Candidate("ridge", {"alpha": 1.0}, lambda t: models.ridge(t, "scaled", 1.0)),
-    ]
-    scores = parallel_grid_search(cands, df, 5, 3, parallelism=3)
-    assert len(scores) == 3 and all(s > 0 for s in scores)
-    assert scores[1] < scores[0] and scores[2] < scores[0]
+    train, valid = df.filter("ride_id % 4 > 0").persist(), df.filter("ride_id % 4 = 0")
+    candidates = leaderboard.family_candidates()
+    groups = [g for g in leaderboard.shared_fits(candidates) if len(g) > 1]
+    assert sorted(map(len, groups)) == [2, 2, 2, 2]
+    for group in groups:
+        scores = leaderboard.score_group(candidates, group, train, valid)
+        for i in group:
+            alone = models.rmse(candidates[i].make(train).fit(train).transform(valid))
+            assert abs(scores[i] - alone) < 1e-9
