@@ -17,6 +17,8 @@ from ridewise.session import bounded_broadcast
 
 #: A document stays if its language is at least this probable.
 MIN_LANGUAGE_SCORE = 0.3
+#: Most documents whose number of copies is sent to every executor; more are joined by a shuffle.
+BROADCAST_COPIES = 500_000
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     Rows that share a ``doc_id`` are taken equally often.
     """
     copies = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("n"))
-    taken = bounded_broadcast(stored(copies.filter(F.col("n") > 0), "taken")).withColumnRenamed("doc_id", "_id")
+    taken = bounded_broadcast(stored(copies.filter(F.col("n") > 0), "taken"), BROADCAST_COPIES).withColumnRenamed("doc_id", "_id")
     every = F.explode(F.sequence(F.lit(1), F.col("n")))
     rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
     return rows.withColumn("_copy", every).select(*docs.columns)

@@ -256,4 +256,4 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, arrow)
 
     files = max(1, manifest.count())
-    return manifest.select("file").repartition(files, "file").mapInArrow(read, schema)
+    return manifest.select("file").repartitionByRange(files, "file").mapInArrow(read, schema)
