@@ -518,3 +518,70 @@ MEMBER_WEEKDAY_HOUR_COUNTS_SQL = with_ctes(
        COUNT(*) AS n_rides, AVG(duration_s) AS mean_duration_s
 FROM eda WHERE start_ts IS NOT NULL GROUP BY 1, 2, 3""",
 )
+
+STATION_METRICS_SQL = with_ctes(
+    TYPED_RIDES_CTE, STATIONS_CTE, EDA_CTE, ENRICHED_CTE,
+    body="""SELECT start_station_id AS station_id, COUNT(*) AS n_rides,
+       AVG(sqrt(pow(start_station_lat - end_station_lat, 2) + pow(start_station_long - end_station_long, 2))) AS mean_distance_deg,
+       median(duration_s) AS median_duration_s
+FROM enriched WHERE duration_s BETWEEN 180 AND 5400 AND member_type <> 'Unknown' GROUP BY 1""",
+)
+
+STATION_PAIR_FLOWS_SQL = with_ctes(
+    TYPED_RIDES_CTE, EDA_CTE,
+    body="""SELECT start_station_id, end_station_id, COUNT(*) AS n_rides,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY start_station_id) AS share_of_start,
+       median(duration_s) AS median_duration_s
+FROM eda GROUP BY 1, 2""",
+)
+
+# Areas by plain reachability: every station that a walk over links, in either direction, can visit.
+AREAS_CTE = """
+pairs AS (SELECT start_station_id AS a, end_station_id AS b, COUNT(*) AS n FROM eda GROUP BY 1, 2),
+links AS (SELECT a, b FROM (SELECT a, b, row_number() OVER (PARTITION BY a ORDER BY n DESC, b) AS r
+                            FROM pairs WHERE a <> b) WHERE r = 1),
+steps AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+nodes AS (SELECT a AS s FROM pairs UNION SELECT b FROM pairs),
+reach AS (SELECT s, s AS t FROM nodes UNION SELECT reach.s, steps.b FROM reach JOIN steps ON steps.a = reach.t),
+areas AS (SELECT s AS station_id, MIN(t) AS area_id FROM reach GROUP BY 1)"""
+
+STATION_AREAS_SQL = with_ctes(
+    TYPED_RIDES_CTE, EDA_CTE, AREAS_CTE, """
+shares AS (SELECT x.area_id, SUM(CASE WHEN x.area_id = y.area_id THEN n ELSE 0 END) / SUM(n) AS inside_share
+           FROM pairs JOIN areas x ON x.station_id = a JOIN areas y ON y.station_id = b GROUP BY 1)""",
+    body="""SELECT station_id, area_id, links.b AS linked_station_id, inside_share
+FROM areas LEFT JOIN links ON links.a = station_id LEFT JOIN shares USING (area_id)""",
+).replace("WITH", "WITH RECURSIVE", 1)
+
+BIKE_AREA_LOYALTY_SQL = with_ctes(
+    TYPED_RIDES_CTE, EDA_CTE, AREAS_CTE, """
+homes AS (SELECT bike_id, area_id, COUNT(*) AS n FROM eda JOIN areas ON station_id = start_station_id
+          WHERE bike_id IS NOT NULL GROUP BY 1, 2)""",
+    body="""SELECT bike_id, CAST(SUM(n) AS BIGINT) AS n_rides, COUNT(*) AS n_areas,
+       FIRST(area_id ORDER BY n DESC, area_id) AS home_area_id, MAX(n) / SUM(n) AS home_share
+FROM homes GROUP BY 1""",
+).replace("WITH", "WITH RECURSIVE", 1)
+
+STATION_REBALANCING_SQL = with_ctes(
+    TYPED_RIDES_CTE, """
+moves AS (SELECT lag(end_station_id) OVER (PARTITION BY bike_id ORDER BY start_ts, ride_id) AS taken,
+                 start_station_id AS brought
+          FROM rides WHERE bike_id IS NOT NULL AND start_ts IS NOT NULL)""",
+    """
+ends AS (SELECT taken AS station_id, 1 AS t, 0 AS b FROM moves WHERE taken <> brought
+         UNION ALL SELECT brought, 0, 1 FROM moves WHERE taken <> brought)""",
+    body="""SELECT station_id, CAST(SUM(t) AS BIGINT) AS n_taken, CAST(SUM(b) AS BIGINT) AS n_brought,
+       CAST(SUM(b) - SUM(t) AS BIGINT) AS net FROM ends GROUP BY 1""",
+)
+
+QUARANTINE_REJECTED_RIDES_SQL = with_ctes(
+    TYPED_RIDES_CTE, STATIONS_CTE, """
+judged AS (SELECT ride_id, source_file, list_filter([
+    CASE WHEN lat IS NULL OR lon IS NULL THEN 'coordinates' END,
+    CASE WHEN duration_s IS NULL OR duration_s NOT BETWEEN 180 AND 5400 THEN 'duration' END,
+    CASE WHEN member_type IS NULL OR member_type = 'Unknown' THEN 'member_type' END,
+    CASE WHEN start_station_id IN (31008, 32051, 32034) THEN 'retired_station' END,
+    CASE WHEN start_ts IS NULL THEN 'start_date' END], lambda x: x IS NOT NULL) AS reasons
+  FROM rides LEFT JOIN st ON station_id = start_station_id)""",
+    body="SELECT ride_id, source_file, reasons FROM judged WHERE len(reasons) > 0",
+)

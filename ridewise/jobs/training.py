@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridewise.jobs.explore import CLEAN_COLS, clean_ride_rows, rides, stations
 from ridewise.operators import sampling
 from ridewise.plans import prepare
+from ridewise.session import fresh_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +44,9 @@ def training_complement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.complement(base, holdout)
 
 
-def train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepared rides with ``split = 'train'``."""
-    split = sampling.split_train_test(prepared(spark, tables_dir), 0.7, 33)
-    return split.filter(F.col("split") == "train").drop("split")
+def quarantine_rejected_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the rides that the training table leaves out, with all reasons, as a table of their own."""
+    path = fresh_work_dir(spark, "rejected_rides")
+    rejected = prepare.rejected_rides(rides(spark, tables_dir, [*CLEAN_COLS, "source_file"]), stations(spark, tables_dir))
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)

@@ -15,10 +15,10 @@ def station_capacity(stations: DataFrame) -> DataFrame:
     )
 
 
-def attach_start_station(rides: DataFrame, stations: DataFrame) -> DataFrame:
-    """Inner join on the start station: rides from unknown stations vanish.
+def attach_start_station(rides: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``start_station_lat`` and ``start_station_long``.
 
-    Adds ``start_station_lat`` and ``start_station_long``.
+    Rides from unknown stations vanish, or get nulls with ``how="left"``.
     """
     dim = bounded_broadcast(
         stations.select(
@@ -27,7 +27,7 @@ def attach_start_station(rides: DataFrame, stations: DataFrame) -> DataFrame:
             F.col("lon").alias("start_station_long"),
         )
     )
-    return rides.join(dim, "start_station_id", "inner")
+    return rides.join(dim, "start_station_id", how)
 
 
 def attach_both_stations(rides: DataFrame, stations: DataFrame) -> DataFrame:

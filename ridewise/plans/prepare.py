@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,9 +58,12 @@ def prepare_training_table(
     stations: DataFrame,
     lo: int = MIN_DURATION_S,
     hi: int = MAX_DURATION_S,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Trainable rides with the log label, ten cyclical calendar values and
-    two crossed categories (day of week Sunday 1 to Saturday 7)."""
+    two crossed categories (day of week Sunday 1 to Saturday 7).
+
+    ``keep`` names ride columns to carry along."""
     joined = trainable_rides(rides, stations, lo, hi)
     parts = calendar_parts(F.col("start_ts"))
     dow = parts["day_of_week"]
@@ -66,7 +71,29 @@ def prepare_training_table(
     feats.update(cyclical_features(F.col("start_ts")))
     feats["hour_and_day_of_week"] = cross(parts["hour"], dow)
     feats["member_type_and_day_of_week"] = cross(F.col("member_type"), dow)
-    return joined.withColumns(feats).select(*TRAINING_COLUMNS)
+    return joined.withColumns(feats).select(*TRAINING_COLUMNS, *keep)
+
+
+def rejected_rides(rides: DataFrame, stations: DataFrame) -> DataFrame:
+    """Rides that the training table leaves out, with every reason in alphabetical order.
+
+    Returns ``ride_id``, ``source_file`` and ``reasons``.  Together with the
+    training table these are all rides, each once.
+    """
+    located = stations.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(F.col("station_id").alias("_sid"))
+    failed = {
+        "coordinates": F.col("_sid").isNull(),
+        "duration": ~F.coalesce(filters.duration_in_range(), F.lit(False)),
+        "member_type": ~filters.member_type_not(),
+        "retired_station": F.col("start_station_id").isin(list(RETIRED_STATIONS)),
+        "start_date": F.col("start_ts").isNull(),
+    }
+    reasons = F.array_compact(F.array(*(F.when(test, F.lit(name)) for name, test in failed.items())))
+    return (
+        rides.join(bounded_broadcast(located), F.col("start_station_id") == F.col("_sid"), "left")
+        .select("ride_id", "source_file", reasons.alias("reasons"))
+        .filter(F.size("reasons") > 0)
+    )
 
 
 def preparation_counts(rides: DataFrame, stations: DataFrame) -> dict[str, int]:

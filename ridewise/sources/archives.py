@@ -18,7 +18,7 @@ import zipfile
 import zlib
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,24 +180,25 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     return compressed_members(archives).mapInPandas(split_member_lines, RAW_LINE_SCHEMA)
 
 
-def type_archive_lines(lines: DataFrame) -> DataFrame:
-    """Type raw archive lines; malformed values become null, never errors."""
-    start = parse_wallclock(F.col("start_ts"))
-    return lines.select(
-        "path",
-        "member",
-        "line_no",
+def typed_fields() -> list[Column]:
+    """The text fields of a ride line in their types; malformed values become null, never errors."""
+    return [
         F.col("duration_s").try_cast("bigint").alias("duration_s"),
-        start.alias("start_ts"),
+        parse_wallclock(F.col("start_ts")).alias("start_ts"),
         parse_wallclock(F.col("end_ts")).alias("end_ts"),
         F.col("start_station_id").try_cast("int").alias("start_station_id"),
-        "start_station_name",
+        F.col("start_station_name"),
         F.col("end_station_id").try_cast("int").alias("end_station_id"),
-        "end_station_name",
-        "bike_id",
-        "member_type",
-        F.year(start).alias("year"),
-    )
+        F.col("end_station_name"),
+        F.col("bike_id"),
+        F.col("member_type"),
+    ]
+
+
+def type_archive_lines(lines: DataFrame) -> DataFrame:
+    """Type raw archive lines and add the start ``year``."""
+    typed = lines.select("path", "member", "line_no", *typed_fields())
+    return typed.withColumn("year", F.year("start_ts"))
 
 
 def archive_rides(archives: DataFrame) -> DataFrame:

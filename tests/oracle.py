@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("trips", "stations", "trip_archives", "trip_scores")
@@ -28,6 +29,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return 0.0 if v == 0 else v
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ridewise.jobs import explore
+from ridewise.jobs import explore, network, training
 from ridewise.jobs import reference_sql as sql
 from tests.oracle import assert_same_rows
 
@@ -49,6 +49,12 @@ CASES = [
     (explore.sample_rides, sql.SAMPLE_RIDES_SQL),
     (explore.station_usage_by_hour, sql.STATION_USAGE_BY_HOUR_SQL),
     (explore.member_weekday_hour_counts, sql.MEMBER_WEEKDAY_HOUR_COUNTS_SQL),
+    (network.station_metrics, sql.STATION_METRICS_SQL),
+    (network.station_pair_flows, sql.STATION_PAIR_FLOWS_SQL),
+    (network.station_areas, sql.STATION_AREAS_SQL),
+    (network.bike_area_loyalty, sql.BIKE_AREA_LOYALTY_SQL),
+    (network.station_rebalancing, sql.STATION_REBALANCING_SQL),
+    (training.quarantine_rejected_rides, sql.QUARANTINE_REJECTED_RIDES_SQL),
 ]
 
 
