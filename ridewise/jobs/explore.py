@@ -56,6 +56,11 @@ def eda_rides(spark: SparkSession, tables_dir: str, cols: Sequence[str] | None =
     return rides(spark, tables_dir, cols, eda_where())
 
 
+def eda_lines(spark: SparkSession, tables_dir: str, cols: Sequence[str]) -> DataFrame:
+    """Like ``eda_rides`` with repeated lines kept, for results that copies cannot change."""
+    return typed_rides(read_table(spark, tables_dir, "trips"), dedupe=False).filter(eda_where()).select(*cols)
+
+
 def enriched_eda_rides(
     spark: SparkSession, tables_dir: str, cols: Sequence[str] = ("ride_id", "duration_s")
 ) -> DataFrame:
@@ -215,7 +220,7 @@ def ride_counts_by_member_weekday(spark: SparkSession, tables_dir: str) -> DataF
 
 def longest_ride(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The longest EDA ride in seconds, minutes and hours."""
-    return summaries.longest_ride(eda_rides(spark, tables_dir, ["ride_id", "duration_s"]))
+    return summaries.longest_ride(eda_lines(spark, tables_dir, ["duration_s"]))
 
 
 def ride_counts_by_member(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,7 +314,7 @@ def distance_log_duration_density_by_member(spark: SparkSession, tables_dir: str
 
 def station_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinates of every start station used by EDA rides, for mapping."""
-    used = eda_rides(spark, tables_dir, ["ride_id", "start_station_id", "end_station_id"])
+    used = eda_lines(spark, tables_dir, ["start_station_id"])
     return summaries.station_coordinates(used, stations(spark, tables_dir))
 
 
