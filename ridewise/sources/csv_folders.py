@@ -47,7 +47,8 @@ def read_by_header(spark: SparkSession, folder: str, columns: Mapping[str, str])
     ``columns`` maps headers to column names.  A column that a file lacks is
     null there, and so are empty fields.  Files with the same header are read
     together.  A field may not hold a line break, so that large files can be
-    split over tasks.
+    split over tasks.  Headers are read through PyArrow, which must know the
+    folder's file system (local, HDFS, S3 or GCS).
     """
     # One row per layout.  The driver lists the folder's files for any read.
     layouts = file_headers(spark, folder).groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
