@@ -127,19 +127,23 @@ def drop_common_lines(
             out.append("\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone))
         return pd.Series(out, dtype=object)
 
-    # A row is known by its id and text, so rows that repeat an id keep their own lines.
+    # A row is known by its id and a hash of its text, so rows that repeat an id keep their own lines.
     row = F.xxhash64("doc_id", "text").alias("row")
     table = stored(docs.select("doc_id", row, F.inline(lines("text"))), "lines")
     index = LineIndex(docs.sparkSession, min_documents)
     for batch in range(batches):
         index.add(table.filter(F.col("first") & (F.pmod("row", F.lit(batches)) == batch)).select("key"))
     dropped = stored(
-        table.join(index.finish(), "key").groupBy("row").agg(F.collect_set("line").alias("dropped")), "dropped-lines"
+        table.join(index.finish(), "key")
+        .groupBy(F.col("doc_id").alias("id"), F.col("row").alias("id_row"))
+        .agg(F.collect_set("line").alias("dropped")),
+        "dropped-lines",
     )
     n = dropped.agg(F.sum(F.size("dropped"))).first()[0] or 0
     dropped = F.broadcast(dropped) if n <= BROADCAST_LINES else dropped
     text = text_or_empty("text")
-    joined = docs.select("doc_id", "text", row).join(dropped, "row", "left")
+    same_row = (F.col("row") == F.col("id_row")) & F.col("doc_id").eqNullSafe(F.col("id"))
+    joined = docs.select("doc_id", "text", row).join(dropped, same_row, "left")
     # Only texts that lose lines travel to Python.
     changed = without(F.when(F.col("dropped").isNotNull(), text), F.col("dropped"))
     return joined.select(
