@@ -38,6 +38,8 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, set()),
 }
+#: What a head may hold; any other tag or text directly in it begins the body.
+HEAD_CONTENT = frozenset("title meta link base style script noscript noframes template".split())
 #: Deeper elements join the element at this depth; their text stays.
 MAX_DEPTH = 200
 #: Columns that an aligned table may take; a wider one lists its cells with a separator.
@@ -79,6 +81,8 @@ class TreeBuilder(HTMLParser):
             del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in HEAD_CONTENT:
+            self.open.pop()
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
         elif tag in BLOCKS:
@@ -97,6 +101,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and _SPACE.sub("", data):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

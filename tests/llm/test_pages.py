@@ -22,6 +22,9 @@ from ridewise.session import fresh_work_dir
     ("<script>var a='</p>'</script><p hidden>no<p style='display:none'>no<p>yes<template>no</template>", "yes"),
     ("<pre>a  b\n  c</pre>", "a  b\n  c"),
     ("1 < 2 <unclosed", "1 < 2 <unclosed"),
+    ("<html><head><title>T</title>\n<meta charset=utf-8><p>Text<p>More", "Text\n\nMore"),
+    ("<head><title>T</title>Text<style>p {}</style>", "Text"),
+    ("<head><noscript><img alt=pixel></noscript><title>T</title></head><body>Text", "Text"),
     ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
 ])
 def test_visible_text(html, text):
