@@ -10,6 +10,9 @@ hidden elements are left out.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -22,7 +25,7 @@ UNSEEN = frozenset("head title script style template noscript iframe object audi
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr fieldset".split())
 BLOCKS = SPACED | frozenset(
     "html body div article section nav header footer main aside address form li dt dd tr caption details summary "
-    "figcaption legend option".split()
+    "figcaption legend option td th".split()
 )
 #: An opening tag ends these open elements, up to the nearest of the limits.
 IMPLIED_ENDS = {
@@ -40,8 +43,10 @@ IMPLIED_ENDS = {
 }
 #: What a head may hold; any other tag or text directly in it begins the body.
 HEAD_CONTENT = frozenset("title meta link base style script noscript noframes template".split())
-#: Deeper elements join the element at this depth; their text stays.
+#: Deeper elements join the element at this depth, each on lines of its own; their text stays.
 MAX_DEPTH = 200
+#: Parts of a table stay whole where the table itself is not too deep.
+TABLE_PARTS = frozenset("caption thead tbody tfoot tr td th".split())
 #: Columns that an aligned table may take; a wider one lists its cells with a separator.
 TABLE_WIDTH = 160
 
@@ -64,45 +69,66 @@ class Node:
 
 
 class TreeBuilder(HTMLParser):
+    """Builds the tree; looking up an open element takes the same time at any depth."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open = [self.root]
+        #: Where the open elements of each tag are in ``open``, without the root.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def _nearest(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element of ``tags``, or 0."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def _close(self, at: int) -> None:
+        """Close the open element at this place and all inside it."""
+        closed = self.open[at:]
+        del self.open[at:]
+        for node in closed:
+            self.places[node.tag].pop()
+        if closed[0].children is self.open[-1].children and any(node.tag in BLOCKS for node in closed):
+            self.open[-1].children.append(Node("div", {}))
 
     def _end(self, tags: set[str], limits: set[str]) -> None:
         """Close the outermost open element of ``tags`` above the nearest limit."""
-        at = None
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in limits:
-                break
-            if self.open[k].tag in tags:
-                at = k
-        if at:
-            del self.open[at:]
+        limit = self._nearest(limits)
+        above = [places[k] for places in map(self.places.__getitem__, tags) if (k := bisect_right(places, limit)) < len(places)]
+        if above:
+            self._close(min(above))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "head" and tag not in HEAD_CONTENT:
-            self.open.pop()
+            self._close(len(self.open) - 1)
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
         elif tag in BLOCKS:
             self._end({"p"}, {"table", "td", "th", "button"})
-        node = Node(tag, dict(attrs))
-        self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
-            self.open.append(node)
+        node, parent = Node(tag, dict(attrs)), self.open[-1]
+        parent.children.append(node)
+        if tag in VOID:
+            return
+        if len(self.open) >= MAX_DEPTH and node.visible() and not self._in_open_table(tag):
+            # An empty element marks the place; what follows goes to the element that it joins.
+            node = Node(tag, {})
+            node.children = parent.children
+        self.places[tag].append(len(self.open))
+        self.open.append(node)
+
+    def _in_open_table(self, tag: str) -> bool:
+        """Whether this is a part of a table that has an element of its own."""
+        parent, before = self.open[-1], self.open[-2]
+        return tag in TABLE_PARTS and parent.tag in ("table", "thead", "tbody", "tfoot", "tr") and parent.children is not before.children
 
     def handle_endtag(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                del self.open[k:]
-                return
-            if self.open[k].tag in ("td", "th", "table") and tag not in ("tr", "table", "thead", "tbody", "tfoot"):
-                return
+        at = self._nearest([tag])
+        if at and (tag in ("tr", "table", "thead", "tbody", "tfoot") or at >= self._nearest(("td", "th", "table"))):
+            self._close(at)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and _SPACE.sub("", data):
-            self.open.pop()
+            self._close(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 
@@ -183,9 +209,12 @@ def _render_into(out: Layout, node: Node, keep_space: bool) -> None:
             out.block(spaced)
 
 
-def _rows(node: Node):
+def _rows(node: Node) -> Iterator[Node | str]:
+    """Visible content of a table and its sections: rows, and whatever else is there."""
     for child in node.children:
-        if isinstance(child, Node) and child.visible():
+        if isinstance(child, str):
+            yield child
+        elif child.visible():
             if child.tag in ("thead", "tbody", "tfoot"):
                 yield from _rows(child)
             else:
@@ -193,13 +222,14 @@ def _rows(node: Node):
 
 
 def _table(table: Node) -> list[str]:
-    """Rows of cells in columns as wide as their widest cell; text outside cells keeps its place."""
-    lines: list[str] = []
+    """Rows of cells in columns as wide as their widest cell; what is outside of rows comes first."""
+    outside = Node("div", {})
     rows: list[list[list[str]]] = []
     for row in _rows(table):
-        if row.tag != "tr":
-            lines += render(row)
+        if isinstance(row, str) or row.tag != "tr":
+            outside.children.append(row)
             continue
+        outside.children.append(Node("div", {}))
         cells = []
         for cell in row.children:
             if isinstance(cell, str):
@@ -210,7 +240,7 @@ def _table(table: Node) -> list[str]:
                 span = cell.attrs.get("colspan") or ""
                 cells += [[""]] * (min(int(span), 100) - 1 if re.fullmatch(r"\d{1,4}", span) else 0)
         rows.append(cells)
-    loose = [x.strip() for x in table.children if isinstance(x, str) and x.strip()]
+    lines = render(outside)
     widths: list[int] = []
     for cells in rows:
         widths += [0] * (len(cells) - len(widths))
@@ -226,7 +256,7 @@ def _table(table: Node) -> list[str]:
             lines += cells[0]
         else:
             lines.append(" | ".join(" ".join(filter(None, cell)) for cell in cells))
-    return loose + lines
+    return lines
 
 
 def html_to_text(html: str | None) -> str:

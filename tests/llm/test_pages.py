@@ -25,6 +25,9 @@ from ridewise.session import fresh_work_dir
     ("<html><head><title>T</title>\n<meta charset=utf-8><p>Text<p>More", "Text\n\nMore"),
     ("<head><title>T</title>Text<style>p {}</style>", "Text"),
     ("<head><noscript><img alt=pixel></noscript><title>T</title></head><body>Text", "Text"),
+    ("<table><tbody>loose <b>text</b><tr><td>a<td>b</table>", "loose text\na  b"),
+    ("<div>" * 197 + "<table><tbody><tr><td>a<td>b<tr><td>c<script>s</script><p hidden>h</table>z", "a  b\nc\n\nz"),
+    ("<div>" * 250 + "<table><tr><td>a<td>b</table>c<script>s</script><p hidden>h<b>h</b></p>" + "</div>" * 250 + "d", "a\nb\nc\nd"),
     ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
 ])
 def test_visible_text(html, text):
