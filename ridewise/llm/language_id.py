@@ -22,6 +22,8 @@ WIDTHS = (2, 4)
 FILTERS = 16
 #: Most labelled documents, in expectation, that training sees, and windows taken from each.
 TRAINING_DOCUMENTS = 8_000
+#: Documents, in expectation, that a language gives at least if it has them, however many languages there are.
+LEAST_DOCUMENTS = 30
 WINDOWS_PER_DOCUMENT = 3
 STEPS = 800
 BATCH = 128
@@ -129,16 +131,31 @@ def as_windows(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(padded, dtype=np.uint8).reshape(-1, WINDOW), counts
 
 
+def even_quota(counts: Sequence[int], total: int) -> float:
+    """Most that each group may give so that all together give ``total``; smaller groups give all they have."""
+    left = float(total)
+    for k, n in enumerate(sorted(counts)):
+        if n * (len(counts) - k) > left:
+            return left / (len(counts) - k)
+        left -= n
+    return float(max(counts, default=0))
+
+
 def train(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> ByteNetwork:
     """Learn the languages of ``labelled``, which has ``doc_id``, ``text`` and ``lang``.
 
-    Training sees about ``max_documents`` documents, chosen by a hash of their
-    id, and a few windows at hashed places of each, so its memory is bounded.
-    Rows without text or language teach nothing.
+    Training sees about ``max_documents`` documents, chosen by a hash, and a
+    few windows at hashed places of each, so its memory is bounded.  Languages
+    share that number evenly and small ones give all their documents, so a rare
+    language is learned however many documents the others have.  Rows without
+    text or language teach nothing.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
-    n = max(1, usable.count())
-    share = int(min(1.0, max_documents / n) * 1_000_000)
+    usable = labelled.filter(F.col("lang").isNotNull() & (F.octet_length("text") > 0)).select("doc_id", "text", "lang")
+    counts = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
+    quota = max(LEAST_DOCUMENTS, even_quota(list(counts.values()), max_documents))
+    shares = labelled.sparkSession.createDataFrame(
+        [(lang, min(1.0, quota / n)) for lang, n in counts.items()], "lang string, share double"
+    )
 
     def hashed(*keys: Column | str) -> Column:
         return F.xxhash64(F.lit("training"), *keys)
@@ -149,7 +166,8 @@ def train(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> ByteN
         lambda k: F.substring(data, F.pmod(hashed("doc_id", k), F.greatest(size - WINDOW, F.lit(0)) + 1).cast("int") + 1, WINDOW),
     )
     rows = (
-        usable.filter(F.pmod(hashed("doc_id"), F.lit(1_000_000)) < share)
+        usable.join(F.broadcast(shares), "lang")  # one row for each language
+        .filter(F.pmod(hashed("doc_id", "text"), F.lit(1 << 52)) < F.col("share") * (1 << 52))
         .select("lang", "doc_id", F.explode(windows).alias("window"))
         .orderBy("doc_id", "lang", "window")
         .toPandas()

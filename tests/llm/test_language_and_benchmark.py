@@ -26,6 +26,17 @@ def test_texts_without_letters_and_without_labels(spark):
     assert {r.lang_pred for r in language_id.identify(docs, untaught).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    assert language_id.even_quota([5, 1000, 2000], 105) == 50 and language_id.even_quota([5, 7], 100) == 7
+    rows = [(k, f"the house by the river {k}", "en") for k in range(6000)]
+    rows += [(None, f"la casa del otro lado {k}", "es") for k in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    network = language_id.train(docs, max_documents=60)
+    assert network.languages == ["en", "es"]
+    got = language_id.identify(docs.filter("lang = 'es'"), network).collect()
+    assert [r.lang_pred for r in got] == ["es"] * 6
+
+
 def plain_edits(pattern: str, text: str) -> int:
     row = [0] * (len(text) + 1)
     for i, c in enumerate(pattern, 1):
