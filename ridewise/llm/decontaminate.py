@@ -5,10 +5,14 @@ into one piece more than that, at least one piece is left untouched, so every
 occurrence holds an exact piece.  One automaton finds all pieces of all items in
 a single pass over a text, and each hit is verified by the bit-parallel edit
 distance of Myers around the place where the item would be.
+
+With edits, a short item cannot be told from common prose, so it must occur word
+for word.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import ahocorasick
@@ -18,11 +22,13 @@ from pyspark.sql import functions as F
 
 #: One edit is allowed for this many characters of an item.
 CHARS_PER_EDIT = 20
-#: Shorter items cannot be told from common prose and are not searched.
+#: Shorter items must occur as whole words without edits; those of a single word are not searched.
 MIN_CHARS = 32
 #: Characters of items that one pass over the documents searches for.
 BLOCK_CHARS = 1_000_000
 
+log = logging.getLogger(__name__)
+
 HITS = "doc_id bigint, item_id bigint, start bigint, end bigint, edits int"
 
 
@@ -64,14 +70,19 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether a cut before this character would split a word."""
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
 class ItemFinder:
     """All items of one block, ready to search texts."""
 
-    def __init__(self, items: list[tuple[int, str]], chars_per_edit: int = CHARS_PER_EDIT) -> None:
-        self.items, self.chars_per_edit = items, chars_per_edit
+    def __init__(self, items: list[tuple[int, str]], chars_per_edit: int = CHARS_PER_EDIT, min_chars: int = MIN_CHARS) -> None:
+        self.items, self.chars_per_edit, self.min_chars = items, chars_per_edit, min_chars
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, item) in enumerate(items):
-            for offset, piece in split_item(item, chars_per_edit):
+            for offset, piece in split_item(item, chars_per_edit) if len(item) >= min_chars else [(0, item)]:
                 pieces.setdefault(piece, []).append((number, offset))
         self.automaton = ahocorasick.Automaton()
         for piece, where in pieces.items():
@@ -90,6 +101,11 @@ class ItemFinder:
                     continue
                 tried[number] = start
                 item_id, item = self.items[number]
+                if len(item) < self.min_chars:
+                    if not inside_word(text, start) and not inside_word(text, last + 1):
+                        found.add(number)
+                        yield item_id, start, last + 1, 0
+                    continue
                 budget = len(item) // self.chars_per_edit
                 begin = max(0, start - budget)
                 window = text[begin : start + len(item) + budget]
@@ -102,10 +118,11 @@ class ItemFinder:
 
 def _blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[list[tuple[int, str]]]:
     """Normalized items, in lists of limited size, so that none grows with the benchmark."""
-    block, size = [], 0
+    block, size, skipped = [], 0, 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
         item = normalized(row["text"])
-        if len(item) < min_chars or row["item_id"] is None:
+        if row["item_id"] is None or (len(item) < min_chars and " " not in item):
+            skipped += 1
             continue
         block.append((row["item_id"], item))
         size += len(item)
@@ -114,6 +131,8 @@ def _blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[
             block, size = [], 0
     if block:
         yield block
+    if skipped:
+        log.warning("%d benchmark items are not searched: blank, a single short word, or without an id", skipped)
 
 
 def find_benchmark_items(
@@ -130,15 +149,16 @@ def find_benchmark_items(
     normalized text; the start is exact when there are no edits) and ``edits``,
     one row per row of ``docs`` and item found in it.
 
-    Null, blank and short items match nothing; null and empty texts contain
-    nothing.  Repeated items and repeated documents are reported each.  Other
+    Items under ``min_chars`` characters are found where they occur word for
+    word.  Null and blank items and single short words match nothing, and their
+    number is logged; null and empty texts contain nothing.  Repeated items and repeated documents are reported each.  Other
     columns are ignored.
     """
     spark = docs.sparkSession
 
     def search(items: list[tuple[int, str]]) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = ItemFinder(items, chars_per_edit)
+            finder = ItemFinder(items, chars_per_edit, min_chars)
             for batch in batches:
                 rows = [
                     (doc_id, *hit)

@@ -83,6 +83,16 @@ def test_items_are_found_with_edits(spark):
     assert decontaminate.find_benchmark_items(table, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark, caplog):
+    texts = ["Quiz: Who  are\nyou?", "who are young people", "who are young, who are you", "who were you", "what is 2+2? four"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "who are you"), (2, "What is 2+2?"), (3, "who"), (4, " "), (None, "who are you")],
+                                  "item_id long, text string")
+    found = {tuple(r) for r in decontaminate.find_benchmark_items(docs, bench).collect()}
+    assert found == {(0, 1, 6, 17, 0), (2, 1, 15, 26, 0), (4, 2, 0, 12, 0)}
+    assert "3 benchmark items are not searched" in caplog.text
+
+
 def test_pipeline_stages_on_odd_rows(spark, sf001):
     text = "the committee met to discuss the plan for the new bridge over the river "
     rows = [(k, text + f"part {k} " * 30, "en", f"s{k % 3}", 9) for k in range(40)]
