@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +38,14 @@ def text_or_empty(col: str) -> Column:
 def word_count(col: str) -> Column:
     """Number of words in a text column; a null text has none."""
     return F.regexp_count(text_or_empty(col), F.lit(WORD)).cast("bigint")
+
+
+def text_slices(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with at most ``most`` bytes of a text column each, but one row at least."""
+    ends = pc.cumulative_sum(pc.fill_null(pc.binary_length(batch[column]), 0).cast(pa.int64())).to_numpy()
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(ends.searchsorted(before + most, side="right")))
+        yield batch.slice(start, end - start)
+        start = end

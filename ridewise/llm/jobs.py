@@ -7,16 +7,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewise.llm import (
     decontaminate,
+    fill_middle,
     html_text,
     language_id,
     line_dedup,
     mixing,
+    packing,
     quality_rules,
+    resampling,
     secrets,
     sharding,
     simhash,
@@ -110,3 +115,31 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good"
     )
+
+
+def middle_filling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged to train filling in the middle, with digests of the result and of the text restored from it."""
+    moved = fill_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the tokens of every document lie in training sequences.
+
+    ``tokenizers`` is a folder of tokenizer files, by default ``$TOKENIZER_DIR``.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), path)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that a draw towards the benchmark's texts takes, in order."""
+    docs, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return resampling.resample(docs, target)
