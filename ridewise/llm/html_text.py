@@ -13,6 +13,7 @@ import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -49,8 +50,12 @@ MAX_DEPTH = 200
 TABLE_PARTS = frozenset("caption thead tbody tfoot tr td th".split())
 #: Columns that an aligned table may take; a wider one lists its cells with a separator.
 TABLE_WIDTH = 160
+#: Largest spans of a cell, as HTML has them.
+MAX_COLSPAN = 1000
+MAX_ROWSPAN = 65534
 
 _HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+_COMMENT_END = re.compile(r"--!?\s*>")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -78,6 +83,22 @@ class TreeBuilder(HTMLParser):
         #: Where the open elements of each tag are in ``open``, without the root.
         self.places: defaultdict[str, list[int]] = defaultdict(list)
 
+    def read(self, html: str) -> None:
+        """Build the tree of a whole page."""
+        self.last_comment_end = max((end.start() for end in _COMMENT_END.finditer(html)), default=-1)
+        tags = html.rfind(">") + 1
+        self.feed(html[:tags])
+        self.close()
+        if tags < len(html):
+            self.handle_data(unescape(html[tags:]))  # no tag ends here, so this is text
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return super().parse_comment(i, report) if i < self.last_comment_end else -1
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """HTML has no marked sections; browsers take one for a comment that ends at the next ``>``."""
+        return self.parse_bogus_comment(i, report)
+
     def _nearest(self, tags: Iterable[str]) -> int:
         """Place of the innermost open element of ``tags``, or 0."""
         return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
@@ -221,25 +242,54 @@ def _rows(node: Node) -> Iterator[Node | str]:
                 yield child
 
 
+def _span(cell: Node, name: str, most: int) -> int:
+    """Columns or rows that a cell takes."""
+    value = cell.attrs.get(name) or ""
+    return max(1, min(int(value), most)) if re.fullmatch(r"\d{1,9}", value) else 1
+
+
+def _cells(row: Node, taken: dict[int, int]) -> list[list[str]]:
+    """The cells of a row, empty where cells of earlier rows reach into it.
+
+    ``taken`` has the number of further rows that each such column is taken for.
+    """
+    cells: list[list[str]] = []
+    below: dict[int, int] = {}
+
+    def skip_taken() -> None:
+        while taken.get(len(cells)):
+            cells.append([""])
+
+    for cell in row.children:
+        if isinstance(cell, str):
+            if cell.strip():
+                skip_taken()
+                cells.append([_SPACE.sub(" ", cell).strip()])
+        elif cell.visible():
+            skip_taken()
+            start, columns, rows = len(cells), _span(cell, "colspan", MAX_COLSPAN), _span(cell, "rowspan", MAX_ROWSPAN)
+            cells += [render(cell) or [""], *[[""]] * (columns - 1)]
+            if rows > 1:
+                below.update(dict.fromkeys(range(start, start + columns), rows - 1))
+    for column in [*taken]:
+        taken[column] -= 1
+        if not taken[column]:
+            del taken[column]
+    taken.update(below)
+    return cells
+
+
 def _table(table: Node) -> list[str]:
     """Rows of cells in columns as wide as their widest cell; what is outside of rows comes first."""
     outside = Node("div", {})
     rows: list[list[list[str]]] = []
+    taken: dict[int, int] = {}
     for row in _rows(table):
         if isinstance(row, str) or row.tag != "tr":
             outside.children.append(row)
             continue
         outside.children.append(Node("div", {}))
-        cells = []
-        for cell in row.children:
-            if isinstance(cell, str):
-                if cell.strip():
-                    cells.append([_SPACE.sub(" ", cell).strip()])
-            elif cell.visible():
-                cells.append(render(cell) or [""])
-                span = cell.attrs.get("colspan") or ""
-                cells += [[""]] * (min(int(span), 100) - 1 if re.fullmatch(r"\d{1,4}", span) else 0)
-        rows.append(cells)
+        rows.append(_cells(row, taken))
     lines = render(outside)
     widths: list[int] = []
     for cells in rows:
@@ -262,8 +312,7 @@ def _table(table: Node) -> list[str]:
 def html_to_text(html: str | None) -> str:
     """All visible text of a page; null and empty pages give an empty text."""
     builder = TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
+    builder.read(html or "")
     return "\n".join(render(builder.root)).strip("\n")
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
+import time
 
 import pytest
 
@@ -28,17 +30,41 @@ from ridewise.session import fresh_work_dir
     ("<table><tbody>loose <b>text</b><tr><td>a<td>b</table>", "loose text\na  b"),
     ("<div>" * 197 + "<table><tbody><tr><td>a<td>b<tr><td>c<script>s</script><p hidden>h</table>z", "a  b\nc\n\nz"),
     ("<div>" * 250 + "<table><tr><td>a<td>b</table>c<script>s</script><p hidden>h<b>h</b></p>" + "</div>" * 250 + "d", "a\nb\nc\nd"),
+    ("a<![foo[bar]]>b<![if !IE]>c<![endif]>d", "abcd"),
+    ("a<![ x", "a<![ x"),
+    ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>f<td>g</table>", "a  b  c\n   d  e\nf     g"),
     ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
 ])
 def test_visible_text(html, text):
     assert html_text.html_to_text(html) == text
 
 
+def test_broken_markup_never_fails():
+    """Made-up pieces of markup in random order."""
+    rng = random.Random(9)
+    pieces = ["<", ">", "<!", "<![", "<!--", "-->", "--", "<?", "</", "<a ", "<p>", "</p>", "<td rowspan=3>", "<tr>", "<table>", "</table>",
+              "<script>", "</script>", "<li>", "<ol start=x>", "&amp", "&#x;", "&#99999999;", "]]>", "[", "'", '"', "=", "text", " ", "\n", "\x00", "<!doctype", "<head>"]
+    for _ in range(4000):
+        html_text.html_to_text("".join(rng.choices(pieces, k=rng.randint(1, 40))))
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!-- x>", "<![ x", "</a", "<p", "<script></", "<td rowspan=9>", "<a b='", "&#", "<!--", "<table>"])
+def test_broken_markup_takes_linear_time(piece):
+    def seconds(n: int) -> float:
+        started = time.process_time()
+        html_text.html_to_text(piece * n)
+        return time.process_time() - started
+
+    seconds(100)
+    assert seconds(40_000) < 40 * max(0.05, min(seconds(4_000) for _ in range(3)))
+
+
 def test_extract_text_odd_rows(spark):
-    pages = spark.createDataFrame([(1, None, None, 5), (None, "u", "<p>x", 6), (None, "u", "<p>x", 6)],
+    pages = spark.createDataFrame([(1, None, None, 5), (None, "u", "<p>x", 6), (None, "u", "<p>x", 6),
+                                   (2, "u", "<![foo[bar]]>", 7)],
                                   "page_id long, url string, html string, text int")
     got = html_text.extract_text(pages).collect()
-    assert sorted(r.text for r in got) == ["", "x", "x"]
+    assert sorted(r.text for r in got) == ["", "", "x", "x"]
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
