@@ -11,7 +11,7 @@ Everything is a built-in SQL expression, so no text leaves the JVM.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,41 +42,85 @@ MIN_LOG_RATIO = 12.0
 #: Most documents, in expectation, whose words the model of ordinary strings learns from.
 SAMPLE_DOCUMENTS = 20_000
 _SMOOTHING = 0.5
+SPANS = "array<struct<start:int,kind:int,end:int>>"
+#: Spans that are gathered in one array before the next is begun.
+CHUNK = 128
 
 
-def _spans(text: Column, pattern: str, kind: int, value: tuple[int, int] | None = None) -> Column:
+def _appended(acc: Column, spans: Column, **others: Column) -> Column:
+    """``acc`` with more spans.
+
+    Appending copies an array, so spans gather in short ``open`` arrays, and
+    full ones move to ``done``.
+    """
+    fields = [value.alias(name) for name, value in others.items()]
+    return F.when(
+        F.size(acc["open"]) < CHUNK,
+        F.struct(acc["done"].alias("done"), F.concat(acc["open"], spans).alias("open"), *fields),
+    ).otherwise(F.struct(F.array_append(acc["done"], acc["open"]).alias("done"), spans.alias("open"), *fields))
+
+
+def _unchanged(acc: Column, **others: Column) -> Column:
+    fields = [value.alias(name) for name, value in others.items()]
+    return F.struct(acc["done"].alias("done"), acc["open"].alias("open"), *fields)
+
+
+def _gathered(items: Column, step: Callable[[Column, Column], Column], finish: Callable[[Column], Column], **others: Column) -> Column:
+    """The spans that ``step`` appends for the items of an array, one after another, and that ``finish`` adds."""
+    start = F.struct(F.array().cast(f"array<{SPANS}>").alias("done"), _none().alias("open"), *(v.alias(k) for k, v in others.items()))
+    return F.aggregate(items, start, step, lambda acc: F.flatten(F.array_append(acc["done"], F.concat(acc["open"], finish(acc)))))
+
+
+def _none() -> Column:
+    return F.array().cast(SPANS)
+
+
+def _spans(text: Column, pattern: str, kind: int, keep: Callable[[Column], Column] | None = None, group: int = 0) -> Column:
     """Leftmost non-overlapping matches as an array of (start, kind, end) in code points.
 
     Matches and the gaps between them alternate, so running lengths give the
     positions that Spark's regular-expression functions do not return.
+    ``keep`` judges the text of a match's ``group``.
     """
     expression = F.lit(pattern)
     found = F.regexp_extract_all(text, expression, F.lit(0))
-    keep = F.transform(found, lambda _: F.lit(True))
-    if value:
-        group, least = value
-        keep = F.transform(
-            F.regexp_extract_all(text, expression, F.lit(group)), lambda v: F.length(v) >= least
-        )
+    judged = F.regexp_extract_all(text, expression, F.lit(group)) if group else found
     parts = F.arrays_zip(
         F.transform(F.split(text, expression, -1), lambda gap: F.length(gap)).alias("gap"),
         F.transform(found, lambda m: F.length(m)).alias("size"),
-        keep.alias("keep"),
+        F.transform(judged, keep or (lambda _: F.lit(True))).alias("keep"),
     )
-    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
 
     def step(acc: Column, part: Column) -> Column:
         start = acc["at"] + part["gap"]
         end = start + F.coalesce(part["size"], F.lit(0))
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(
-            end.alias("at"),
-            F.when(part["keep"], F.array_append(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"),
-        )
+        return F.when(part["keep"], _appended(acc, F.array(span), at=end)).otherwise(_unchanged(acc, at=end))
+
+    walked = _gathered(parts, step, lambda _: _none(), at=F.lit(0))
+    return F.when(F.regexp_like(text, expression), walked).otherwise(_none())
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    walked = F.aggregate(parts, start, step, lambda acc: acc["spans"])
-    return F.when(F.regexp_like(text, expression), walked).otherwise(none)
+
+def _beside(base: Column, tokens: Column) -> Column:
+    """All of ``base`` and those ``tokens`` that touch none of them, sorted by start and kind.
+
+    One walk over both: a token waits until the next span shows whether it is free.
+    """
+    no_token = F.lit(None).cast("struct<start:int,kind:int,end:int>")
+
+    def free(acc: Column, start: Column | None = None) -> Column:
+        waits = acc["token"].isNotNull()
+        return F.when(waits if start is None else waits & (acc["token"]["end"] <= start), F.array(acc["token"])).otherwise(_none())
+
+    def step(acc: Column, span: Column) -> Column:
+        is_token = span["kind"] == KINDS.index(RANDOM)
+        token = F.when(is_token & (span["start"] >= acc["taken"]), span).otherwise(no_token)
+        taken = F.when(is_token, acc["taken"]).otherwise(F.greatest(acc["taken"], span["end"]))
+        more = F.concat(free(acc, span["start"]), F.when(is_token, _none()).otherwise(F.array(span)))
+        return _appended(acc, more, token=token, taken=taken)
+
+    spans = F.array_sort(F.concat(base, tokens))
+    return F.when(F.size(tokens) > 0, _gathered(spans, step, free, token=no_token, taken=F.lit(0))).otherwise(spans)
 
 
 def _state(char: Column) -> Column:
@@ -154,27 +198,25 @@ def find_secrets(docs: DataFrame, ratios: Sequence[float], min_log_ratio: float
     repeated results; other columns are ignored.
     """
     text = text_or_empty("text")
-    base = F.concat(*(_spans(text, pattern, k, value) for k, (_, pattern, value) in enumerate(PATTERNS)))
     # One string literal, which the optimizer folds into one constant array.
     model = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
-    token_pattern = rf"[A-Za-z0-9+/_=-]{{{TOKEN_LENGTH},}}"
-    tokens = _spans(text, token_pattern, KINDS.index(RANDOM))
 
-    def is_random(span: Column) -> Column:
-        token = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        ratio = F.aggregate(_steps(token), F.lit(0.0), lambda acc, step: acc + F.get(model, step))
-        return ratio > min_log_ratio
+    def is_random(token: Column) -> Column:
+        return F.aggregate(_steps(token), F.lit(0.0), lambda acc, step: acc + F.get(model, step)) > min_log_ratio
 
-    free = F.filter(
-        F.col("_tokens"),
-        lambda t: ~F.exists(F.col("_base"), lambda b: (b["start"] < t["end"]) & (b["end"] > t["start"])),
-    )
+    def long_enough(least: int) -> Callable[[Column], Column]:
+        return lambda value: F.length(value) >= least
+
+    base = []
+    for k, (_, pattern, value) in enumerate(PATTERNS):
+        group, keep = (value[0], long_enough(value[1])) if value else (0, None)
+        base.append(_spans(text, pattern, k, keep, group))
+    token_pattern = rf"[A-Za-z0-9+/_=-]{{{TOKEN_LENGTH},}}"
     return (
         docs.select("doc_id", "text")
-        .withColumns({"_base": base, "_tokens": tokens})
-        .withColumn("_free", free)
-        .withColumn("spans", F.array_sort(F.concat("_base", F.filter("_free", is_random))))
-        .drop("_base", "_tokens", "_free")
+        .withColumns({"_base": F.concat(*base), "_tokens": _spans(text, token_pattern, KINDS.index(RANDOM), is_random)})
+        .withColumn("spans", _beside(F.col("_base"), F.col("_tokens")))
+        .drop("_base", "_tokens")
     )
 
 
