@@ -43,36 +43,60 @@ MIN_LOG_RATIO = 12.0
 SAMPLE_DOCUMENTS = 20_000
 _SMOOTHING = 0.5
 SPANS = "array<struct<start:int,kind:int,end:int>>"
-#: Spans that are gathered in one array before the next is begun.
-CHUNK = 128
+#: Items whose spans are gathered in one array.
+BLOCK = 128
 
 
-def _appended(acc: Column, spans: Column, **others: Column) -> Column:
-    """``acc`` with more spans.
+def _none() -> Column:
+    return F.array().cast(SPANS)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _walk(
+    items: Column,
+    start: Column,
+    advance: Callable[[Column, Column], Column],
+    emit: Callable[[Column, Column], Column],
+    finish: Callable[[Column], Column] = lambda _: _none(),
+) -> Column:
+    """Spans that the items of a non-empty array give, one after another.
 
-    Appending copies an array, so spans gather in short ``open`` arrays, and
-    full ones move to ``done``.
+    ``advance`` makes the next state from a state and an item, ``emit`` the
+    spans, and ``finish`` those of the last state.  Spark copies whatever a fold
+    carries at every step, so spans are gathered in short blocks; a first walk
+    finds the state before each block.
     """
-    fields = [value.alias(name) for name, value in others.items()]
-    return F.when(
-        F.size(acc["open"]) < CHUNK,
-        F.struct(acc["done"].alias("done"), F.concat(acc["open"], spans).alias("open"), *fields),
-    ).otherwise(F.struct(F.array_append(acc["done"], acc["open"]).alias("done"), spans.alias("open"), *fields))
 
+    def blocks_of(all_items: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(all_items) - 1) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda k: F.slice(all_items, k * BLOCK + 1, BLOCK))
 
-def _unchanged(acc: Column, **others: Column) -> Column:
-    fields = [value.alias(name) for name, value in others.items()]
-    return F.struct(acc["done"].alias("done"), acc["open"].alias("open"), *fields)
+    def next_block(acc: Column, block: Column) -> Column:
+        return F.struct(
+            F.aggregate(block, acc["state"], advance).alias("state"),
+            F.array_append(acc["before"], acc["state"]).alias("before"),
+        )
 
+    def next_item(acc: Column, item: Column) -> Column:
+        return F.struct(
+            advance(acc["state"], item).alias("state"), F.concat(acc["spans"], emit(acc["state"], item)).alias("spans")
+        )
 
-def _gathered(items: Column, step: Callable[[Column, Column], Column], finish: Callable[[Column], Column], **others: Column) -> Column:
-    """The spans that ``step`` appends for the items of an array, one after another, and that ``finish`` adds."""
-    start = F.struct(F.array().cast(f"array<{SPANS}>").alias("done"), _none().alias("open"), *(v.alias(k) for k, v in others.items()))
-    return F.aggregate(items, start, step, lambda acc: F.flatten(F.array_append(acc["done"], F.concat(acc["open"], finish(acc)))))
+    def block_spans(block: Column, state: Column) -> Column:
+        return F.aggregate(block, F.struct(state.alias("state"), _none().alias("spans")), next_item, lambda acc: acc["spans"])
 
+    def all_spans(blocks: Column) -> Column:
+        first = F.struct(start.alias("state"), F.slice(F.array(start), 1, 0).alias("before"))
+        return _let(
+            F.aggregate(blocks, first, next_block),
+            lambda found: F.concat(F.flatten(F.zip_with(blocks, found["before"], block_spans)), finish(found["state"])),
+        )
 
-def _none() -> Column:
-    return F.array().cast(SPANS)
+    return _let(_let(items, blocks_of), all_spans)
 
 
 def _spans(text: Column, pattern: str, kind: int, keep: Callable[[Column], Column] | None = None, group: int = 0) -> Column:
@@ -91,14 +115,14 @@ def _spans(text: Column, pattern: str, kind: int, keep: Callable[[Column], Colum
         F.transform(judged, keep or (lambda _: F.lit(True))).alias("keep"),
     )
 
-    def step(acc: Column, part: Column) -> Column:
-        start = acc["at"] + part["gap"]
-        end = start + F.coalesce(part["size"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.when(part["keep"], _appended(acc, F.array(span), at=end)).otherwise(_unchanged(acc, at=end))
+    def end(at: Column, part: Column) -> Column:
+        return at + part["gap"] + F.coalesce(part["size"], F.lit(0))
+
+    def span(at: Column, part: Column) -> Column:
+        found = F.struct((at + part["gap"]).alias("start"), F.lit(kind).alias("kind"), end(at, part).alias("end"))
+        return F.when(part["keep"], F.array(found)).otherwise(_none())
 
-    walked = _gathered(parts, step, lambda _: _none(), at=F.lit(0))
-    return F.when(F.regexp_like(text, expression), walked).otherwise(_none())
+    return F.when(F.regexp_like(text, expression), _walk(parts, F.lit(0), end, span)).otherwise(_none())
 
 
 def _beside(base: Column, tokens: Column) -> Column:
@@ -108,19 +132,23 @@ def _beside(base: Column, tokens: Column) -> Column:
     """
     no_token = F.lit(None).cast("struct<start:int,kind:int,end:int>")
 
-    def free(acc: Column, start: Column | None = None) -> Column:
-        waits = acc["token"].isNotNull()
-        return F.when(waits if start is None else waits & (acc["token"]["end"] <= start), F.array(acc["token"])).otherwise(_none())
-
-    def step(acc: Column, span: Column) -> Column:
+    def advance(state: Column, span: Column) -> Column:
         is_token = span["kind"] == KINDS.index(RANDOM)
-        token = F.when(is_token & (span["start"] >= acc["taken"]), span).otherwise(no_token)
-        taken = F.when(is_token, acc["taken"]).otherwise(F.greatest(acc["taken"], span["end"]))
-        more = F.concat(free(acc, span["start"]), F.when(is_token, _none()).otherwise(F.array(span)))
-        return _appended(acc, more, token=token, taken=taken)
+        return F.struct(
+            F.when(is_token & (span["start"] >= state["taken"]), span).otherwise(no_token).alias("token"),
+            F.when(is_token, state["taken"]).otherwise(F.greatest(state["taken"], span["end"])).alias("taken"),
+        )
+
+    def emit(state: Column, span: Column) -> Column:
+        waited = F.when(state["token"]["end"] <= span["start"], F.array(state["token"])).otherwise(_none())
+        return F.concat(waited, F.when(span["kind"] == KINDS.index(RANDOM), _none()).otherwise(F.array(span)))
+
+    def finish(state: Column) -> Column:
+        return F.when(state["token"].isNotNull(), F.array(state["token"])).otherwise(_none())
 
-    spans = F.array_sort(F.concat(base, tokens))
-    return F.when(F.size(tokens) > 0, _gathered(spans, step, free, token=no_token, taken=F.lit(0))).otherwise(spans)
+    spans = F.sort_array(F.concat(base, tokens))
+    start = F.struct(no_token.alias("token"), F.lit(0).alias("taken"))
+    return F.when(F.size(tokens) > 0, _walk(spans, start, advance, emit, finish)).otherwise(spans)
 
 
 def _state(char: Column) -> Column:
