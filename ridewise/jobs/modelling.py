@@ -7,6 +7,8 @@ and a lost executor restarts from the checkpoint.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridewise.jobs.training import prepared
 from ridewise.ml import features as fe
-from ridewise.ml import models
+from ridewise.ml import histogram_trees, models
 from ridewise.operators.sampling import split_train_test
 from ridewise.session import checkpointed
 
@@ -115,14 +117,14 @@ def fit_boosted_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_leaf_budget_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """150-round boosting with 31 or 53 leaves per tree: test and baseline RMSE."""
+    """150-round boosting with 31 or 53 leaves per tree, grown best first: test and baseline RMSE."""
     scaled, _ = scaled_table(spark, tables_dir)
     train, test = _train(scaled), _test(scaled)
+    specs = [histogram_trees.Boosting(150, 0.1, max_leaves=leaves) for leaves in (31, 53)]
+    fitted = histogram_trees.fit_trees(train, specs, "scaled")
+    errors = histogram_trees.squared_errors(test, "scaled", [m.predict for m in fitted])
     base = models.mean_baseline_rmse(train, test)
-    rows = []
-    for leaves in (31, 53):
-        model = models.leaf_budget_boosting("scaled", leaves, 150, 0.1).fit(train)
-        rows.append((leaves, models.rmse(model.transform(test)), base))
+    rows = [(spec.max_leaves, math.sqrt(error), base) for spec, error in zip(specs, errors, strict=True)]
     return spark.createDataFrame(rows, "max_leaves int, test_rmse double, baseline_rmse double")
 
 

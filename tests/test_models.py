@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridewise.ml import models
 from ridewise.ml.features import ZScore, frozen_dummies
+from ridewise.ml.histogram_trees import Boosting, fit_trees, squared_errors
 
 
 @pytest.fixture(scope="module")
@@ -86,11 +87,6 @@ def test_gamma_glm_recovers_inverse_link(spark):
     assert abs(m.intercept - 0.1) < 0.01 and abs(m.coefficients[0] - 0.05) < 0.02
 
 
-def test_leaf_budget_never_exceeds_cap():
-    for leaves in (2, 3, 31, 32, 53, 64):
-        assert 2 ** models.depth_for_leaves(leaves) <= leaves
-
-
 def test_trees_beat_the_mean_on_a_step(spark):
     rng = np.random.default_rng(9)
     rows = []
@@ -106,9 +102,10 @@ def test_trees_beat_the_mean_on_a_step(spark):
     assert models.rmse(rf.transform(test)) < base
     imp = rf.featureImportances.toArray()
     assert imp[2] < imp[0] and imp[2] < imp[1]
-    gbt = models.leaf_budget_boosting("scaled", 7, 20, 0.3).fit(train)
-    assert all(t.depth <= 2 for t in gbt.trees)
-    assert models.rmse(gbt.transform(test)) < base
+    assert models.rmse(models.boosted("scaled", 20, 2, 0.3).fit(train).transform(test)) < base
+    (budgeted,) = fit_trees(train, [Boosting(20, 0.3, max_leaves=7)], "scaled", key="id")
+    assert all(t.leaves <= 7 for t in budgeted.trees)
+    assert squared_errors(test, "scaled", [budgeted.predict])[0] ** 0.5 < base
 
 
 def test_frozen_dummies_ignore_unseen_levels(spark):

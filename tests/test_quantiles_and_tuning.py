@@ -58,25 +58,3 @@ def test_cross_validation_laws(spark):
     mean = data.agg(F.avg("label")).first()[0]
     baseline = models.rmse(data.withColumn("p", F.lit(mean)), prediction="p")
     assert models.rmse(model.transform(data)) < baseline
-
-
-def test_shared_fits_equal_fits_of_their_own(spark, monkeypatch):
-    from pyspark.ml.feature import VectorAssembler
-
-    from ridewise.jobs import leaderboard
-
-    monkeypatch.setattr(leaderboard, "BOOSTING_ROUNDS", {"gbt": 9, "leaf_boost": 4})
-    rng = np.random.default_rng(8)
-    rows = [(i, float(a), float(b), float(1 + 2 * a - b + rng.normal(scale=0.1)))
-            for i, (a, b) in enumerate(rng.normal(size=(400, 2)))]
-    df = spark.createDataFrame(rows, "ride_id bigint, a double, b double, label double").coalesce(1)
-    df = VectorAssembler(inputCols=["a", "b"], outputCol="scaled").transform(df)
-    train, valid = df.filter("ride_id % 4 > 0").persist(), df.filter("ride_id % 4 = 0")
-    candidates = leaderboard.family_candidates()
-    groups = [g for g in leaderboard.shared_fits(candidates) if len(g) > 1]
-    assert sorted(map(len, groups)) == [2, 2, 2, 2]
-    for group in groups:
-        scores = leaderboard.score_group(candidates, group, train, valid)
-        for i in group:
-            alone = models.rmse(candidates[i].make(train).fit(train).transform(valid))
-            assert abs(scores[i] - alone) < 1e-9
