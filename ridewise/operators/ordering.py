@@ -28,6 +28,27 @@ def _as_sort(c: Column | str) -> Column:
     return F.col(c).asc_nulls_last() if isinstance(c, str) else c
 
 
+def _weighed(ranged: DataFrame, weight: str) -> DataFrame:
+    """Add each row's partition and the weight of the rows before it in that partition."""
+    schema = T.StructType(
+        ranged.schema.fields
+        + [T.StructField(_PART, T.IntegerType(), False), T.StructField(_LOCAL, T.LongType(), False)]
+    )
+
+    def scan(batches):
+        part = TaskContext.get().partitionId()
+        carry = 0
+        for pdf in batches:
+            w = pdf[weight].to_numpy(dtype=np.int64)
+            cs = np.cumsum(w)
+            pdf[_PART] = np.int32(part)
+            pdf[_LOCAL] = carry + cs - w
+            carry += int(cs[-1]) if len(cs) else 0
+            yield pdf
+
+    return ranged.mapInPandas(scan, schema)
+
+
 def running_position(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -48,31 +69,13 @@ def running_position(
     keys = [F.col(g).asc_nulls_last() for g in group] + [_as_sort(c) for c in order]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
-    schema = T.StructType(
-        ranged.schema.fields
-        + [T.StructField(_PART, T.IntegerType(), False), T.StructField(_LOCAL, T.LongType(), False)]
-    )
-    wcol = weight
-
-    def scan(batches):
-        part = TaskContext.get().partitionId()
-        carry = 0
-        for pdf in batches:
-            w = (
-                pdf[wcol].to_numpy(dtype=np.int64)
-                if wcol is not None
-                else np.ones(len(pdf), dtype=np.int64)
-            )
-            cs = np.cumsum(w)
-            pdf[_PART] = np.int32(part)
-            pdf[_LOCAL] = carry + cs - w
-            carry += int(cs[-1]) if len(cs) else 0
-            yield pdf
-
     # Offsets and rows must come from one materialisation: range bounds are
     # sampled at run time, so a second evaluation could cut partitions
     # differently.  A reliable checkpoint also survives executor loss.
-    scanned = checkpointed(ranged.mapInPandas(scan, schema))
+    scanned = checkpointed(_weighed(ranged, weight) if weight else ranged.withColumns({
+        _PART: F.spark_partition_id(),
+        _LOCAL: F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1),  # the row's place in its partition
+    }))
 
     wexpr = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     per_part_group = scanned.groupBy(_PART, *group).agg(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
 
+from ridewise.operators import ordering, sampling
 from ridewise.operators.ordering import first_n_per_group, running_position
 from ridewise.operators.sampling import complement, exact_holdout, keyed_uniform, split_train_test
 
@@ -28,6 +30,19 @@ def test_positions_match_a_sort(spark):
         assert [got[r[0]] for r in members] == list(range(len(members)))
 
 
+def test_unweighted_positions_need_no_python(spark, monkeypatch):
+    plans, checkpointed = [], ordering.checkpointed
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().toString())
+        return checkpointed(df)
+
+    monkeypatch.setattr(ordering, "checkpointed", noted)
+    _, df = _skewed(spark)
+    assert running_position(df, ["id"]).count() == 3000
+    assert len(plans) == 1 and "InPandas" not in plans[0] and "Python" not in plans[0]
+
+
 def test_weighted_running_count(spark):
     rows, df = _skewed(spark)
     got = {r.id: r.before for r in running_position(df, ["id"], ["g"], weight="w", out="before").collect()}
@@ -53,8 +68,6 @@ def test_first_n_per_group(spark):
 
 
 def test_keyed_uniform_known_value(spark):
-    import hashlib
-
     u = spark.range(1).select(keyed_uniform(33, F.lit(7300000000003).cast("bigint"))).first()[0]
     expect = int(hashlib.md5(b"33:7300000000003").hexdigest()[:8], 16) / 2**32
     assert u == expect
@@ -70,3 +83,22 @@ def test_split_and_holdout_laws(spark):
     rest = complement(df, hold)
     assert rest.count() + hold.count() == 1000
     assert rest.join(hold, "ride_id").count() == 0
+
+
+def test_holdout_takes_the_smallest_draws(spark, monkeypatch):
+    rows = [(i * 7 % 1009, "x") for i in range(1009)] + [(5, "x")] * 300
+    df = spark.createDataFrame(rows, "ride_id bigint, other string")
+
+    def plain(draw, fraction):
+        order = sorted(rows, key=lambda r: (draw(r[0]), r[0]))
+        return sorted(r[0] for r in order[: round(fraction * len(rows))])
+
+    def md5(i):
+        return int(hashlib.md5(f"33:{i}".encode()).hexdigest()[:8], 16)
+
+    for fraction in (0.0, 0.33, 0.5, 1.0):
+        assert sorted(r.ride_id for r in exact_holdout(df, fraction).collect()) == plain(md5, fraction)
+    # Many rows share a draw: the key decides among them.
+    monkeypatch.setattr(sampling, "keyed_draw", lambda seed, key: (key % 4) * 100_000)
+    assert sorted(r.ride_id for r in exact_holdout(df, 0.6).collect()) == plain(lambda i: i % 4, 0.6)
+    assert exact_holdout(df.limit(0), 0.5).count() == 0
