@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridewise.jobs.explore import eda_rides, eda_where, rides, stations
 from ridewise.operators import filters, joins
@@ -37,3 +38,14 @@ def bike_area_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_rebalancing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bikes that staff carried from and to each station."""
     return network.rebalancing(rides(spark, tables_dir, [*_ENDS, "bike_id", "start_ts"]))
+
+
+def find_missing_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations that rides use but the station table lacks: candidates for the list of retired stations."""
+    ends = ["start_station_id", "start_station_name", "end_station_id", "end_station_name"]
+    return network.missing_stations(rides(spark, tables_dir, ["ride_id", *ends, "start_ts"]), stations(spark, tables_dir))
+
+
+def peak_bikes_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most bikes on the road at once on each day, to size the fleet."""
+    return network.peak_in_use(rides(spark, tables_dir, ["ride_id", "start_ts", "end_ts"], F.col("end_ts") > F.col("start_ts")))

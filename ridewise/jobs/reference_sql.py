@@ -585,3 +585,27 @@ judged AS (SELECT ride_id, source_file, list_filter([
   FROM rides LEFT JOIN st ON station_id = start_station_id)""",
     body="SELECT ride_id, source_file, reasons FROM judged WHERE len(reasons) > 0",
 )
+
+FIND_MISSING_STATIONS_SQL = with_ctes(
+    TYPED_RIDES_CTE, """
+ends AS (SELECT start_station_id AS s, start_station_name AS name, 1 AS a, 0 AS b, start_ts FROM rides
+         UNION ALL SELECT end_station_id, end_station_name, 0, 1, start_ts FROM rides),
+unknown AS (SELECT * FROM ends WHERE s NOT IN (SELECT terminal_number FROM stations)),
+names AS (SELECT s, name, row_number() OVER (PARTITION BY s ORDER BY COUNT(*) DESC, name) AS r
+          FROM unknown WHERE name IS NOT NULL GROUP BY s, name)""",
+    body="""SELECT unknown.s AS station_id, MIN(names.name) AS station_name, SUM(a) AS n_starts, SUM(b) AS n_ends,
+       MIN(start_ts) AS first_ts, MAX(start_ts) AS last_ts
+FROM unknown LEFT JOIN names ON names.s = unknown.s AND r = 1 GROUP BY 1""",
+)
+
+PEAK_BIKES_IN_USE_SQL = with_ctes(
+    TYPED_RIDES_CTE, """
+used AS (SELECT start_ts, end_ts FROM rides WHERE end_ts > start_ts),
+days AS (SELECT CAST(start_ts AS DATE) AS day, COUNT(*) AS n_rides FROM used GROUP BY 1),
+changes AS (SELECT start_ts AS ts, 1 AS x FROM used UNION ALL SELECT end_ts, -1 FROM used
+            UNION ALL SELECT CAST(day AS TIMESTAMP), 0 FROM days),
+levels AS (SELECT ts, SUM(SUM(x)) OVER (ORDER BY ts) AS bikes FROM changes GROUP BY ts),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY CAST(ts AS DATE) ORDER BY bikes DESC, ts) AS r FROM levels)""",
+    body="""SELECT day, n_rides, bikes AS peak_bikes, ts AS peak_ts
+FROM days JOIN ranked ON CAST(ts AS DATE) = day AND r = 1""",
+)

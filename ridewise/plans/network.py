@@ -1,10 +1,11 @@
-"""The station network: flows between stations, areas they form, and bikes carried by staff."""
+"""The station network: flows between stations, areas they form, bikes carried by staff, and bikes in use."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridewise.operators.ordering import running_position
 from ridewise.plans.summaries import with_planar_distance
 from ridewise.session import bounded_broadcast, checkpointed
 
@@ -147,3 +148,55 @@ def rebalancing(rides: DataFrame) -> DataFrame:
     return moves.select(F.inline(sides)).groupBy("station_id").agg(
         F.sum("t").alias("n_taken"), F.sum("b").alias("n_brought"), (F.sum("b") - F.sum("t")).alias("net")
     )
+
+
+def missing_stations(rides: DataFrame, stations: DataFrame) -> DataFrame:
+    """Stations that rides name but ``stations`` lacks, with their usual name, rides and period of use.
+
+    The name is the one written most often, at either end of a ride; ties go to
+    the first by code point.  A round trip counts as a start and as an end.
+    """
+    known = stations.select("station_id").distinct()
+    ends = rides.select(
+        "start_ts",
+        F.inline(F.array(*(
+            F.struct(F.col(f"{end}_station_id").alias("station_id"), F.col(f"{end}_station_name").alias("name"), F.lit(end).alias("end"))
+            for end in ("start", "end")
+        ))),
+    )
+    unknown = ends.filter(F.col("station_id").isNotNull()).join(bounded_broadcast(known), "station_id", "left_anti")
+    named = unknown.groupBy("station_id", "name").agg(
+        F.count_if(F.col("end") == "start").alias("n_starts"),
+        F.count_if(F.col("end") == "end").alias("n_ends"),
+        F.min("start_ts").alias("first_ts"),
+        F.max("start_ts").alias("last_ts"),
+    )
+    usual = F.min(F.when(F.col("name").isNotNull(), F.struct((-F.col("n_starts") - F.col("n_ends")).alias("less"), "name")))
+    return named.groupBy("station_id").agg(
+        usual["name"].alias("station_name"),
+        F.sum("n_starts").alias("n_starts"),
+        F.sum("n_ends").alias("n_ends"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+
+
+def peak_in_use(rides: DataFrame) -> DataFrame:
+    """For each day on which a ride starts: its rides, the most bikes on the road at once, and when that was first so.
+
+    ``rides`` have ``start_ts`` and a later ``end_ts``.  A bike is on the road
+    from its start, included, to its end, excluded.  Starts and ends collapse
+    into one change per second before they are ordered and added up.
+    """
+    days = rides.groupBy(F.to_date("start_ts").alias("day")).agg(F.count(F.lit(1)).alias("n_rides"))
+    changes = rides.select(F.inline(F.array(
+        F.struct(F.col("start_ts").alias("ts"), F.lit(1).alias("change")), F.struct(F.col("end_ts").alias("ts"), F.lit(-1).alias("change"))
+    )))
+    # Midnight shows how many bikes a day begins with.
+    midnights = days.select(F.col("day").cast("timestamp_ntz").alias("ts"), F.lit(0).alias("change"))
+    moments = changes.union(midnights).groupBy("ts").agg(F.sum("change").alias("change"))
+    in_use = running_position(moments, ["ts"], weight="change", out="before").select(
+        F.to_date("ts").alias("day"), "ts", (F.col("before") + F.col("change")).alias("bikes")
+    )
+    peaks = in_use.groupBy("day").agg(F.min(F.struct((-F.col("bikes")).alias("less"), "ts")).alias("peak"))
+    return days.join(peaks, "day").select("day", "n_rides", (-F.col("peak.less")).alias("peak_bikes"), F.col("peak.ts").alias("peak_ts"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -35,6 +36,8 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item"):
         return _norm(v.item())
+    if type(v) is datetime.date:  # DuckDB gives a date as a timestamp at midnight
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 

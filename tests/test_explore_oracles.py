@@ -54,6 +54,8 @@ CASES = [
     (network.station_areas, sql.STATION_AREAS_SQL),
     (network.bike_area_loyalty, sql.BIKE_AREA_LOYALTY_SQL),
     (network.station_rebalancing, sql.STATION_REBALANCING_SQL),
+    (network.find_missing_stations, sql.FIND_MISSING_STATIONS_SQL),
+    (network.peak_bikes_in_use, sql.PEAK_BIKES_IN_USE_SQL),
     (training.quarantine_rejected_rides, sql.QUARANTINE_REJECTED_RIDES_SQL),
 ]
 
