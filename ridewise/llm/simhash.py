@@ -4,15 +4,18 @@ Two texts are near copies when their 64-bit fingerprints differ in at most
 three bits.  Comparing all fingerprints is out of the question, so each is
 looked up under keys that near fingerprints are certain to share:
 
-* The fingerprint is cut into three segments of at most 23 bits.  Three bit
-  errors leave at least two segments with one error or none.
+* The fingerprint is cut into three segments of at most 23 bits.
 * The perfect binary Golay code maps each 23-bit word to the index of its one
   codeword within three bits.  A segment and its one-bit neighbours decode to
-  about five indices, and a segment one bit away decodes to one of them.
-* A key joins the indices of two segments.  One side of the join varies the
-  first segment, the other the second, so a pair with one error in each still
-  meets, at about ten keys per fingerprint and segment pair.
-
+  at most six indices, and a segment one bit away decodes to one of them.
+* If a segment has no error, one of the other two has at most one.  The key is
+  the untouched segment itself with the index of the other: 33 bits or more.
+* Otherwise each segment has exactly one error.  The key joins all three
+  indices: 36 bits.  One side of the join varies the first two segments, the
+  other side the third, so neither has many keys.
+
+Long keys matter: the pairs that meet by chance grow with the square of the
+number of fingerprints, and halve with every bit of the key.
 Pairs that meet are verified by counting their differing bits.
 """
 
@@ -37,7 +40,10 @@ HASH_SEED = 42
 
 #: Segments as (lowest bit, bits).
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
-SEGMENT_PAIRS = ((0, 1), (0, 2), (1, 2))
+#: The untouched segment of a key and the one that may have an error.
+SEGMENT_PAIRS = ((0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1))
+#: A segment and its one-bit neighbours decode to this many indices at most.
+NEAR_INDICES = 6
 #: Generator polynomial of the binary Golay code: x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GOLAY_POLYNOMIAL = 0b110001110101
 
@@ -78,31 +84,39 @@ def golay_indices() -> np.ndarray:
     return table
 
 
-def _keys(fingerprints: np.ndarray, vary: int) -> list[np.ndarray]:
-    """Keys of each fingerprint; ``vary`` says which segment of a pair takes its neighbours' indices."""
-    table = golay_indices()
+def _near_indices(segments: np.ndarray, width: int) -> np.ndarray:
+    """Indices of each segment and its one-bit neighbours, a row each, filled up with repeats."""
+    moved = np.stack([segments, *(segments ^ (1 << i) for i in range(width))], axis=1)
+    indices = np.sort(golay_indices()[moved].astype(np.int64), axis=1)
+    column = np.cumsum(np.diff(indices, axis=1, prepend=indices[:, :1]) != 0, axis=1)
+    distinct = np.repeat(indices[:, :1], NEAR_INDICES, axis=1)
+    distinct[np.arange(len(indices))[:, None], column] = indices
+    return distinct
+
+
+def _keys(fingerprints: np.ndarray, many: bool) -> list[np.ndarray]:
+    """Keys of each fingerprint; the side with ``many`` keys varies all segments but the last of a triple."""
     bits = fingerprints.astype(np.int64).view(np.uint64)
-    exact, near = [], []
-    for low, width in SEGMENTS:
-        part = (bits >> np.uint64(low)).astype(np.int64) & ((1 << width) - 1)
-        exact.append(table[part].astype(np.int64))
-        moved = np.stack([part, *(part ^ (1 << i) for i in range(width))], axis=1)
-        near.append(table[moved].astype(np.int64))
-    keys = []
-    for number, (i, j) in enumerate(SEGMENT_PAIRS):
-        first, second = (near[i], exact[j][:, None]) if vary == 0 else (exact[i][:, None], near[j])
-        keys.append((number << 24) | (first << 12) | second)
+    raw = [(bits >> np.uint64(low)).astype(np.int64) & ((1 << width) - 1) for low, width in SEGMENTS]
+    exact = [golay_indices()[part].astype(np.int64)[:, None] for part in raw]
+    near = [_near_indices(part, width) for part, (_, width) in zip(raw, SEGMENTS, strict=True)]
+    keys = [
+        (number << 36) | (raw[i][:, None] << 12) | (near if many else exact)[j]
+        for number, (i, j) in enumerate(SEGMENT_PAIRS)
+    ]
+    a, b, c = (near[0], near[1], exact[2]) if many else (exact[0], exact[1], near[2])
+    keys += [(len(SEGMENT_PAIRS) << 36) | (a[:, [k]] << 24) | (b << 12) | c for k in range(a.shape[1])]
     return [np.unique(row) for row in np.concatenate(keys, axis=1)]
 
 
 @F.pandas_udf(KEYS)
-def _first_varied(fingerprints: pd.Series) -> pd.Series:
-    return pd.Series(_keys(fingerprints.to_numpy(), 0))
+def _many_keys(fingerprints: pd.Series) -> pd.Series:
+    return pd.Series(_keys(fingerprints.to_numpy(), True), dtype=object)
 
 
 @F.pandas_udf(KEYS)
-def _second_varied(fingerprints: pd.Series) -> pd.Series:
-    return pd.Series(_keys(fingerprints.to_numpy(), 1))
+def _few_keys(fingerprints: pd.Series) -> pd.Series:
+    return pd.Series(_keys(fingerprints.to_numpy(), False), dtype=object)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -122,8 +136,8 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("Golay keys find fingerprints at most 3 bits apart")
-    left = prints.select(F.explode(_first_varied("fingerprint")).alias("key"), F.col("fingerprint").alias("a"))
-    right = prints.select(F.explode(_second_varied("fingerprint")).alias("key"), F.col("fingerprint").alias("b"))
+    left = prints.select(F.explode(_many_keys("fingerprint")).alias("key"), F.col("fingerprint").alias("a"))
+    right = prints.select(F.explode(_few_keys("fingerprint")).alias("key"), F.col("fingerprint").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     return left.join(right, (left.key == right.key) & (F.col("a") < F.col("b")) & near).select("a", "b")
 

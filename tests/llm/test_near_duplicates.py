@@ -38,9 +38,18 @@ def test_near_fingerprints_always_share_a_key():
     rng = random.Random(5)
     a = [rng.getrandbits(64) - (1 << 63) for _ in range(400)]
     b = [x ^ sum(1 << k for k in rng.sample(range(63), rng.randint(0, 3))) for x in a]
-    first = simhash._keys(np.array(a), 0)
-    second = simhash._keys(np.array(b), 1)
-    assert all(set(x) & set(y) for x, y in zip(first, second, strict=True))
+    for x, y in ((a, b), (b, a)):
+        many, few = simhash._keys(np.array(x), True), simhash._keys(np.array(y), False)
+        assert all(set(p) & set(q) for p, q in zip(many, few, strict=True))
+        assert max(map(len, many)) <= 72 and max(map(len, few)) <= 12
+
+
+def test_unrelated_fingerprints_hardly_ever_share_a_key():
+    rng = np.random.default_rng(2)
+    a, b = rng.integers(-(1 << 63), (1 << 63) - 1, (2, 20_000))
+    few = {k for keys in simhash._keys(b, False) for k in keys.tolist()}
+    met = sum(k in few for keys in simhash._keys(a, True) for k in keys.tolist())
+    assert met < 60  # of 400 million pairs
 
 
 def test_groups_equal_brute_force(spark):
