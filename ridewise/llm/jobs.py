@@ -97,11 +97,13 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A shard of nearly equal size for every document, equal texts together."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return sharding.assign_shards(docs).select(
+    docs = read_table(spark, tables_dir, "documents")
+    # The texts themselves stay where they are; only their keys are shuffled.
+    keys = sharding.text_keys() | {"text_crc32": F.crc32(text_or_empty("text"))}
+    return sharding.place(docs.select("doc_id", *(key.alias(name) for name, key in keys.items()))).select(
         "doc_id",
         "size",
-        F.crc32(text_or_empty("text")).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

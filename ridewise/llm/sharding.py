@@ -1,29 +1,49 @@
 """Put documents into shards of nearly equal size that keep equal texts together.
 
-Documents are ordered by a hash of their text and cut into contiguous ranges.
-The smallest shard capacity that works is found by binary search: a capacity is
-feasible when filling shards greedily, in order, needs no more shards than there
-are.  The search runs over the sizes of hash cells, a table of fixed length, so
-only sums leave the executors.
+Texts are ordered by a hash and cut into contiguous ranges.  The smallest shard
+capacity that works is found by binary search: a capacity is feasible when
+filling shards greedily, in order, needs no more shards than there are.
+
+There may be too many texts to search on one machine, so the search begins with
+the sums of hash cells.  Two fillings bound the true one: cells that are never
+split, and cells that can be split anywhere.  Where the bounds differ, the cells
+in which a shard ends are counted in finer detail, until both agree.  The result
+is the smallest capacity over all single texts.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from itertools import accumulate
+from collections.abc import Callable
+from functools import reduce
+from itertools import accumulate, islice
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewise.llm.common import stored, text_or_empty
 
 SHARDS = 16
-#: Hash cells; equal texts share a cell, and a cell is never split.
-CELLS = 1 << 16
+#: Leading bits of a text's hash that name its cell at first.
+CELL_BITS = 16
+#: Bits by which a cell is refined.
+DETAIL_BITS = 6
+#: Cells refined after each one in which a shard ends.
+NEIGHBOURS = 16
 #: Parts in which the rows of a shard are numbered.
 PARTS = 256
 
 
+class Cell(NamedTuple):
+    """All texts whose hashes share their leading ``bits``; ``first`` is the lowest such hash."""
+
+    first: int
+    bits: int
+    size: int
+    many: bool  # holds several texts
+
+
 def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
     """Cut ordered sizes into at most ``shards`` contiguous runs with the smallest largest sum.
 
@@ -63,40 +83,105 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
     return cuts
 
 
-def assign_shards(docs: DataFrame, shards: int = SHARDS, cells: int = CELLS) -> DataFrame:
-    """Give every document a ``shard`` and a gapless ``slot`` in it.
+def least(low: int, high: int, works: Callable[[int], bool]) -> int:
+    """The smallest number from ``low`` to ``high`` that works, if all above it do."""
+    return bisect_left(range(low, high), True, key=works) + low
+
+
+def undecided_cells(cells: list[Cell], shards: int) -> set[int]:
+    """Which cells must be known in finer detail to find the smallest capacity; none if it is certain."""
+    before = [0, *accumulate(c.size for c in cells)]
+    total = before[-1]
+    share = -(-total // shards)
+    # Cells far smaller than a shard come first, so that every shard takes at least one.
+    if large := {k for k, c in enumerate(cells) if c.many and c.size * 16 > share}:
+        return large
+
+    def ends(capacity: int, anywhere: bool) -> list[int]:
+        """Cells in which greedily filled shards end; ``anywhere`` splits cells of many texts at will."""
+        start, found = 0, []
+        while start + capacity < total and len(found) < shards:
+            found.append(bisect_right(before, start + capacity) - 1)
+            start = start + capacity if anywhere and cells[found[-1]].many else before[found[-1]]
+        return found
+
+    single = max((c.size for c in cells if not c.many), default=0)
+    low = least(max(share, single, 1), total, lambda c: len(ends(c, True)) < shards)
+    if len(ends(low, False)) < shards:
+        return set()
+    near = {k for anywhere in (True, False) for k in ends(low, anywhere)}
+    return {n for k in near for n in islice((n for n in range(k, len(cells)) if cells[n].many), NEIGHBOURS)}
+
+
+def _count_cells(texts: DataFrame, bits: int) -> DataFrame:
+    shift = 64 - bits
+    return texts.groupBy(F.shiftright("_group", shift).alias("cell")).agg(
+        F.lit(bits).alias("bits"), F.sum("size").alias("size"), (F.min("_group") < F.max("_group")).alias("many")
+    )
 
-    Returns the columns of ``docs`` with ``size`` (UTF-8 bytes of the text plus
-    one), ``shard`` and ``slot``; columns of ``docs`` with these names are
-    replaced.  Shards have nearly equal sizes.  Equal texts are in one shard,
-    so a text that makes up more than a shard's share fills its own.
 
-    A null text counts as an empty one.  Repeated rows take slots of their own.
-    With few documents some shards are empty; an empty table gives no rows.
+def find_cuts(texts: DataFrame, shards: int = SHARDS, cell_bits: int = CELL_BITS) -> list[int]:
+    """Hashes at which the shards after the first begin, with the smallest possible largest shard.
+
+    ``texts`` holds the hash ``_group`` and ``size`` of every text, in one row or
+    several.  Only sums of cells reach the driver, in numbers that depend on the
+    number of shards and not on that of texts.
     """
-    text = text_or_empty("text")
-    cell = F.pmod(F.xxhash64(text), F.lit(cells)).cast("int")
-    size = F.octet_length(text).cast("bigint") + 1
-    part = F.pmod(F.xxhash64(F.lit("part"), *(["doc_id"] if "doc_id" in docs.columns else [text])), F.lit(PARTS))
-    placed = docs.drop("size", "shard", "slot").withColumns({"size": size, "_cell": cell, "_part": part.cast("int")})
-
-    counts = stored(placed.groupBy("_cell", "_part").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")), "cells")
-    sums = [0] * cells
-    for row in counts.groupBy("_cell").agg(F.sum("size").alias("size")).toLocalIterator():
-        sums[row["_cell"]] = row["size"]
-    cuts = minimax_cuts(sums, shards)
-    edges = F.array(*map(F.lit, cuts)) if cuts else F.array().cast("array<int>")
-    shard = F.aggregate(edges, F.lit(0), lambda acc, cut: acc + F.when(F.col("_cell") >= cut, 1).otherwise(0))
+
+    def collected(counts: DataFrame) -> list[Cell]:
+        return [Cell(r["cell"] << 64 - r["bits"], r["bits"], r["size"], r["many"]) for r in counts.collect()]
+
+    cells = sorted(collected(_count_cells(texts, cell_bits)))
+    while wide := undecided_cells(cells, shards):
+        levels: dict[int, list[int]] = {}
+        for k in wide:
+            levels.setdefault(cells[k].bits, []).append(cells[k].first >> 64 - cells[k].bits)
+        finer = [
+            _count_cells(texts.filter(F.shiftright("_group", 64 - bits).isin(names)), min(64, bits + DETAIL_BITS))
+            for bits, names in levels.items()
+        ]
+        cells = sorted([c for k, c in enumerate(cells) if k not in wide] + collected(reduce(DataFrame.union, finer)))
+    return [cells[k].first for k in minimax_cuts([c.size for c in cells], shards) if k < len(cells)]
+
+
+def text_keys(text: str = "text") -> dict[str, Column]:
+    """What sharding has to know of a text: its ``size`` (UTF-8 bytes plus one) and its hash ``_group``."""
+    whole = text_or_empty(text)
+    return {"size": F.octet_length(whole).cast("bigint") + 1, "_group": F.xxhash64(whole)}
+
+
+def place(rows: DataFrame, shards: int = SHARDS, cell_bits: int = CELL_BITS) -> DataFrame:
+    """Add ``shard`` and ``slot`` to rows that have the columns of ``text_keys``; ``_group`` goes."""
+    key = [c for c in rows.columns if c == "doc_id"] + ["_group"]
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64(F.lit("part"), *key), F.lit(PARTS)).cast("int"))
+    counts = stored(rows.groupBy("_group", "_part").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")), "texts")
+    edges = F.array(*map(F.lit, find_cuts(counts, shards, cell_bits))).cast("array<bigint>")
+    shard = F.size(F.filter(edges, lambda cut: cut <= F.col("_group")))
 
     # Rows are numbered within (shard, part), which spreads a hot text, and parts follow each other.
     parts = counts.groupBy(shard.alias("shard"), "_part").agg(F.sum("rows").alias("rows"))
     earlier = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("shard", "_part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_offset"))
-    order = Window.partitionBy("shard", "_part").orderBy(*(["doc_id"] if "doc_id" in docs.columns else []), "_cell")
+    order = Window.partitionBy("shard", "_part").orderBy(*key)
     return (
-        placed.withColumn("shard", shard)
+        rows.withColumn("shard", shard)
         .withColumn("slot", F.row_number().over(order))
         .join(F.broadcast(offsets), ["shard", "_part"])  # at most shards x parts rows
         .withColumn("slot", (F.col("slot") - 1 + F.col("_offset")).cast("bigint"))
-        .select(*[c for c in docs.columns if c not in ("size", "shard", "slot")], "size", "shard", "slot")
+        .select(*[c for c in rows.columns if c not in ("_group", "_part")], "shard", "slot")
     )
+
+
+def assign_shards(docs: DataFrame, shards: int = SHARDS, cell_bits: int = CELL_BITS) -> DataFrame:
+    """Give every document a ``shard`` and a gapless ``slot`` in it.
+
+    Returns the columns of ``docs`` with ``size`` (UTF-8 bytes of the text plus
+    one), ``shard`` and ``slot``; columns of ``docs`` with these names are
+    replaced.  Shards have nearly equal sizes, and no other cuts between texts
+    in hash order make the largest one smaller.  Equal texts are in one shard,
+    so a text that makes up more than a shard's share fills its own.
+
+    A null text counts as an empty one.  Repeated rows take slots of their own.
+    With few documents some shards are empty; an empty table gives no rows.
+    """
+    return place(docs.drop("size", "shard", "slot").withColumns(text_keys()), shards, cell_bits)

@@ -93,3 +93,26 @@ def test_shards_keep_equal_texts_and_are_even(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(sizes.values()) < 1.2 * min(sizes.values())
     assert sharding.assign_shards(docs.limit(0)).count() == 0
+
+
+def test_largest_shard_is_the_smallest_possible(spark):
+    rng = random.Random(8)
+    texts = [f"{k} " + "x" * int(rng.paretovariate(0.9) * 10 % 4000) for k in range(700)]
+    rows = [(k, t) for k, t in enumerate(texts + texts[:90] + [texts[5]] * 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    hashed = docs.selectExpr("xxhash64(text) as h", "octet_length(text) + 1 as size").groupBy("h").sum("size").collect()
+    ordered = [size for _, size in sorted(tuple(r) for r in hashed)]
+    for shards, cell_bits in ((3, 1), (7, 4), (7, 16)):
+        got = sharding.assign_shards(docs, shards, cell_bits).groupBy("shard").sum("size").collect()
+        # Fill shards greedily under every capacity, from the smallest that could do.
+        capacity = max(*ordered, -(-sum(ordered) // shards))
+        while True:
+            used, room = 0, 0
+            for size in ordered:
+                if size > room:
+                    used, room = used + 1, capacity
+                room -= size
+            if used <= shards:
+                break
+            capacity += 1
+        assert max(size for _, size in got) == capacity
