@@ -6,8 +6,7 @@ occurrence holds an exact piece.  One automaton finds all pieces of all items in
 a single pass over a text, and each hit is verified by the bit-parallel edit
 distance of Myers around the place where the item would be.
 
-With edits, a short item cannot be told from common prose, so it must occur word
-for word.
+An item too short for a single edit must occur as whole words.
 """
 
 from __future__ import annotations
@@ -22,8 +21,6 @@ from pyspark.sql import functions as F
 
 #: One edit is allowed for this many characters of an item.
 CHARS_PER_EDIT = 20
-#: Shorter items must occur as whole words without edits; those of a single word are not searched.
-MIN_CHARS = 32
 #: Characters of items that one pass over the documents searches for.
 BLOCK_CHARS = 1_000_000
 
@@ -78,11 +75,11 @@ def inside_word(text: str, at: int) -> bool:
 class ItemFinder:
     """All items of one block, ready to search texts."""
 
-    def __init__(self, items: list[tuple[int, str]], chars_per_edit: int = CHARS_PER_EDIT, min_chars: int = MIN_CHARS) -> None:
-        self.items, self.chars_per_edit, self.min_chars = items, chars_per_edit, min_chars
+    def __init__(self, items: list[tuple[int, str]], chars_per_edit: int = CHARS_PER_EDIT) -> None:
+        self.items, self.chars_per_edit = items, chars_per_edit
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, item) in enumerate(items):
-            for offset, piece in split_item(item, chars_per_edit) if len(item) >= min_chars else [(0, item)]:
+            for offset, piece in split_item(item, chars_per_edit):
                 pieces.setdefault(piece, []).append((number, offset))
         self.automaton = ahocorasick.Automaton()
         for piece, where in pieces.items():
@@ -101,12 +98,12 @@ class ItemFinder:
                     continue
                 tried[number] = start
                 item_id, item = self.items[number]
-                if len(item) < self.min_chars:
+                budget = len(item) // self.chars_per_edit
+                if not budget:
                     if not inside_word(text, start) and not inside_word(text, last + 1):
                         found.add(number)
                         yield item_id, start, last + 1, 0
                     continue
-                budget = len(item) // self.chars_per_edit
                 begin = max(0, start - budget)
                 window = text[begin : start + len(item) + budget]
                 at = window.find(item)
@@ -116,12 +113,12 @@ class ItemFinder:
                     yield item_id, max(0, begin + end - len(item)), begin + end, edits
 
 
-def _blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
     """Normalized items, in lists of limited size, so that none grows with the benchmark."""
     block, size, skipped = [], 0, 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
         item = normalized(row["text"])
-        if row["item_id"] is None or (len(item) < min_chars and " " not in item):
+        if row["item_id"] is None or not item:
             skipped += 1
             continue
         block.append((row["item_id"], item))
@@ -132,14 +129,13 @@ def _blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[
     if block:
         yield block
     if skipped:
-        log.warning("%d benchmark items are not searched: blank, a single short word, or without an id", skipped)
+        log.warning("%d benchmark items are not searched: blank or without an id", skipped)
 
 
 def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
     chars_per_edit: int = CHARS_PER_EDIT,
-    min_chars: int = MIN_CHARS,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Which benchmark items occur in which documents.
@@ -149,16 +145,17 @@ def find_benchmark_items(
     normalized text; the start is exact when there are no edits) and ``edits``,
     one row per row of ``docs`` and item found in it.
 
-    Items under ``min_chars`` characters are found where they occur word for
-    word.  Null and blank items and single short words match nothing, and their
-    number is logged; null and empty texts contain nothing.  Repeated items and repeated documents are reported each.  Other
-    columns are ignored.
+    An item may differ by one edit for every ``chars_per_edit`` characters it
+    has.  One too short for any edit is found where it occurs as whole words,
+    even if it is a single word.  Null and blank items match nothing, and their
+    number is logged; null and empty texts contain nothing.  Repeated items and
+    repeated documents are reported each.  Other columns are ignored.
     """
     spark = docs.sparkSession
 
     def search(items: list[tuple[int, str]]) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = ItemFinder(items, chars_per_edit, min_chars)
+            finder = ItemFinder(items, chars_per_edit)
             for batch in batches:
                 rows = [
                     (doc_id, *hit)
@@ -175,6 +172,6 @@ def find_benchmark_items(
         return docs.select(F.col("doc_id").cast("bigint"), F.col("text")).mapInArrow(scan, HITS)
 
     found = spark.createDataFrame([], HITS)
-    for items in _blocks(benchmark, min_chars, block_chars):
+    for items in _blocks(benchmark, block_chars):
         found = found.union(search(items))
     return found

@@ -76,7 +76,7 @@ def test_items_are_found_with_edits(spark):
         docs.append((k, text, 0))
     docs += [(900, None, 0), (901, "", 0)]
     table = spark.createDataFrame(docs, "doc_id long, text string, item_id int")
-    bench = spark.createDataFrame([*enumerate(items), (50, None), (51, ""), (52, "the")], "item_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items), (50, None), (51, ""), (52, "thee")], "item_id long, text string")
     for block in (decontaminate.BLOCK_CHARS, 2_000):
         found = decontaminate.find_benchmark_items(table, bench, block_chars=block).collect()
         assert {(r.doc_id, r.item_id) for r in found} == planted and len(found) == len(planted)
@@ -89,8 +89,24 @@ def test_short_items_are_found_word_for_word(spark, caplog):
     bench = spark.createDataFrame([(1, "who are you"), (2, "What is 2+2?"), (3, "who"), (4, " "), (None, "who are you")],
                                   "item_id long, text string")
     found = {tuple(r) for r in decontaminate.find_benchmark_items(docs, bench).collect()}
-    assert found == {(0, 1, 6, 17, 0), (2, 1, 15, 26, 0), (4, 2, 0, 12, 0)}
-    assert "3 benchmark items are not searched" in caplog.text
+    single = {(0, 3, 6, 9, 0), (1, 3, 0, 3, 0), (2, 3, 0, 3, 0), (3, 3, 0, 3, 0)}
+    assert found == {(0, 1, 6, 17, 0), (2, 1, 15, 26, 0), (4, 2, 0, 12, 0)} | single
+    assert "2 benchmark items are not searched" in caplog.text
+
+
+def test_search_equals_brute_force_at_every_length():
+    rng = random.Random(9)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=n * 2)).split())
+    for length in (*range(12, 48), 90, 400):
+        items = [(k, text(length)[:length]) for k in range(6)]
+        finder = decontaminate.ItemFinder(items)
+        for _ in range(6):
+            body = list(rng.choice(items)[1])
+            for _ in range(rng.randint(0, length // 20 + 1)):
+                body[rng.randrange(len(body))] = rng.choice("xyz")
+            whole = f"{text(20)} {''.join(body)} {text(20)}"
+            expected = {k for k, item in items if plain_edits(item, whole) <= len(item) // 20}
+            assert {hit[0] for hit in finder.find(whole)} == expected
 
 
 def test_pipeline_stages_on_odd_rows(spark, sf001):
