@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from ridewise.jobs.tuning import tune_glm
 from ridewise.ml import features as fe
 from ridewise.ml import models
-from ridewise.ml.tuning import best_index, cross_validate, grid
+from ridewise.ml.tuning import best_index, cross_validate, fold_errors, gaussian_errors, grid
 from ridewise.operators.sampling import assign_folds
 from ridewise.plans.summaries import approx_quartiles, exact_quartiles
 from tests.test_pipeline_persistence import _prepared
@@ -46,6 +48,18 @@ def test_folds_are_disjoint_cover_and_balanced(spark):
     assert sorted(assign_folds(df, 7, 7).select("ride_id", "fold").collect()) == sorted(b.collect())
 
 
+def test_gaussian_errors_with_rare_levels_equal_separate_fits(spark):
+    data = _prepared(spark, n=400).withColumn(
+        "member_type",
+        F.when(F.col("ride_id") % 97 == 0, F.concat(F.lit("rare "), F.col("ride_id").cast("string")))
+        .when(F.col("ride_id") % 5 > 0, "Member").otherwise("Casual"),
+    )
+    estimator = models.glm("scaled")
+    penalties = [0.1, 2.0]
+    separate = fold_errors(fe.job_feature_pipeline(), estimator, grid(estimator, [("regParam", penalties)]), data, 3, 7)
+    assert gaussian_errors(data, fe.JOB_NUMERIC, "member_type", penalties, 3, 7) == pytest.approx(separate, rel=1e-6)
+
+
 def test_cross_validation_laws(spark):
     data = _prepared(spark, n=700)
     estimator = models.glm("scaled")
@@ -53,6 +67,8 @@ def test_cross_validation_laws(spark):
     model, m = cross_validate(fe.job_feature_pipeline(), estimator, maps, data, 7, 7, parallelism=4)
     assert len(m) == 8 and all(v > 0 for v in m)
     assert abs(m[0] - m[1]) <= 1e-6 * m[0]
+    _, rows, _ = tune_glm(data)
+    assert [r[4] for r in rows] == pytest.approx(m, rel=1e-6)
     best = best_index(m)
     assert m[best] == min(m) and all(m[i] > m[best] for i in range(best))
     mean = data.agg(F.avg("label")).first()[0]
