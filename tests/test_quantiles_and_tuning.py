@@ -60,6 +60,15 @@ def test_gaussian_errors_with_rare_levels_equal_separate_fits(spark):
     assert gaussian_errors(data, fe.JOB_NUMERIC, "member_type", penalties, 3, 7) == pytest.approx(separate, rel=1e-6)
 
 
+def test_iteration_caps_count_until_a_fit_settles(spark):
+    data = _prepared(spark, n=300)
+    estimator = models.glm("scaled", "gamma")
+    caps = [50, 1, 40]
+    shared = fold_errors(fe.job_feature_pipeline(), estimator, grid(estimator, [("maxIter", caps)]), data, 2, 7)
+    alone = [fold_errors(fe.job_feature_pipeline(), estimator, grid(estimator, [("maxIter", [c])]), data, 2, 7)[0] for c in caps]
+    assert shared == pytest.approx(alone, rel=1e-9) and shared[1] != shared[2]
+
+
 def test_cross_validation_laws(spark):
     data = _prepared(spark, n=700)
     estimator = models.glm("scaled")
