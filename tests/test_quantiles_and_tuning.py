@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridewise.jobs.tuning import tune_glm
 from ridewise.ml import features as fe
 from ridewise.ml import models
-from ridewise.ml.tuning import best_index, cross_validate, fold_errors, gaussian_errors, grid
+from ridewise.ml.tuning import best_index, cross_validate, fold_errors, gamma_errors, gaussian_errors, grid
 from ridewise.operators.sampling import assign_folds
 from ridewise.plans.summaries import approx_quartiles, exact_quartiles
 from tests.test_pipeline_persistence import _prepared
@@ -60,6 +60,29 @@ def test_gaussian_errors_with_rare_levels_equal_separate_fits(spark):
     assert gaussian_errors(data, fe.JOB_NUMERIC, "member_type", penalties, 3, 7) == pytest.approx(separate, rel=1e-6)
 
 
+def test_gamma_errors_equal_separate_fits(spark):
+    data = _prepared(spark, n=400).withColumn(
+        "member_type", F.when(F.col("ride_id") % 97 == 0, F.concat(F.lit("rare "), F.col("ride_id").cast("string"))).otherwise(F.col("member_type"))
+    )
+    estimator = models.glm("scaled", "gamma")
+    maps = grid(estimator, [("regParam", [0.0, 0.1]), ("maxIter", [1, 50])])
+    separate = fold_errors(fe.job_feature_pipeline(), estimator, maps, data, 3, 7)
+    together = gamma_errors(data, fe.JOB_NUMERIC, "member_type", [0.0, 0.1], [1, 50], 3, 7)
+    assert list(together) == [(0.0, 1), (0.0, 50), (0.1, 1), (0.1, 50)]
+    assert list(together.values()) == pytest.approx(separate, rel=1e-6)
+
+
+def test_search_takes_few_passes_whatever_the_folds(spark):
+    data = _prepared(spark, n=200).localCheckpoint()
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext
+    context.setJobGroup("search", "gamma search")
+    try:
+        gamma_errors(data, fe.JOB_NUMERIC, "member_type", [0.0, 0.1], [40, 50], 7, 7)
+        assert len(tracker.getJobIdsForGroup("search")) < 60
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_iteration_caps_count_until_a_fit_settles(spark):
     data = _prepared(spark, n=300)
     estimator = models.glm("scaled", "gamma")
