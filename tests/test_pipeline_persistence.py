@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from ridewise.functions.calendar import CYCLICAL_COLUMNS
 from ridewise.ml import features as fe
 from ridewise.ml import models
+from ridewise.session import spread, stored
 
 
 def test_indicators_order_and_unseen_levels(spark):
@@ -55,3 +57,11 @@ def test_saved_pipeline_scores_identically(spark, tmp_path):
     a = {r.ride_id: r.prediction for r in model.transform(data.repartition(3)).select("ride_id", "prediction").collect()}
     b = {r.ride_id: r.prediction for r in again.transform(data.repartition(5)).select("ride_id", "prediction").collect()}
     assert a == b and len(a) == 600 and all(not math.isnan(v) for v in a.values())
+
+
+def test_stored_rows_are_dealt_into_bounded_tasks(spark):
+    rows = stored(spark.range(4000, numPartitions=1).withColumn("half", (F.col("id") / 2)), "numbers")
+    assert rows.agg(F.sum("half")).first()[0] == sum(range(4000)) / 2
+    held = spread(rows, 200).groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) == 20 and max(r["count"] for r in held) <= 210
+    assert spread(rows, 4000).rdd.getNumPartitions() == rows.rdd.getNumPartitions()
